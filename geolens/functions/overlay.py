@@ -120,15 +120,23 @@ def lines_overlay(parts: pa.Array, rings: pa.Array, metric: str):
     same = pt_ring[:-1] == pt_ring[1:]
     row = part_row[ring_part[pt_ring[:-1]]][same] if len(ring_part) else np.zeros(0, np.int64)
     segs = np.stack([x[:-1][same], y[:-1][same], x[1:][same], y[1:][same]], axis=1)
+    # Segments whose box misses the buffer's box cannot meet it; drop them first.
+    ring_pts = ring_vertices(rings)
+    bx0, bx1 = ring_pts[:, :, 0].min(axis=1), ring_pts[:, :, 0].max(axis=1)
+    by0, by1 = ring_pts[:, :, 1].min(axis=1), ring_pts[:, :, 1].max(axis=1)
+    near = (
+        (np.minimum(segs[:, 0], segs[:, 2]) <= bx1[row]) & (np.maximum(segs[:, 0], segs[:, 2]) >= bx0[row])
+        & (np.minimum(segs[:, 1], segs[:, 3]) <= by1[row]) & (np.maximum(segs[:, 1], segs[:, 3]) >= by0[row])
+    )
     # Drop zero-length and repeated undirected segments of the same pair.
-    nz = np.any(segs[:, :2] != segs[:, 2:], axis=1)
+    nz = near & np.any(segs[:, :2] != segs[:, 2:], axis=1)
     segs, row = segs[nz], row[nz]
     swap = (segs[:, 0] > segs[:, 2]) | ((segs[:, 0] == segs[:, 2]) & (segs[:, 1] > segs[:, 3]))
     segs = np.where(swap[:, None], segs[:, [2, 3, 0, 1]], segs)
-    keyed = np.unique(np.column_stack([row.astype(np.float64), segs]), axis=0)
-    row = keyed[:, 0].astype(np.int64)
-    segs = keyed[:, 1:]
-    ring_pts = ring_vertices(rings)
+    if len(segs):
+        keyed = np.unique(np.column_stack([row.astype(np.float64), segs]), axis=0)
+        row = keyed[:, 0].astype(np.int64)
+        segs = keyed[:, 1:]
     h, t0, t1 = clip_segments(segs[:, 0], segs[:, 1], segs[:, 2], segs[:, 3], row, ring_pts)
     dx, dy = segs[:, 2] - segs[:, 0], segs[:, 3] - segs[:, 1]
     qx0, qy0 = segs[:, 0] + t0 * dx, segs[:, 1] + t0 * dy
@@ -170,8 +178,22 @@ def polygons_overlay(parts: pa.Array, rings: pa.Array, origin_x, origin_y, metri
     signed = np.bincount(eg, weights=(ax - fx) * (by - fy) - (bx - fx) * (ay - fy), minlength=n_rings)
     orient = np.where(signed >= 0, 1.0, -1.0)
 
+    # Only edges whose box meets the buffer's box can touch the buffer. A ring with
+    # no such edge has the buffer wholly inside or wholly outside it.
+    bx0, bx1 = ring_pts[:, :, 0].min(axis=1), ring_pts[:, :, 0].max(axis=1)
+    by0, by1 = ring_pts[:, :, 1].min(axis=1), ring_pts[:, :, 1].max(axis=1)
+    near = (
+        (np.minimum(ax, bx) <= bx1[erow]) & (np.maximum(ax, bx) >= bx0[erow])
+        & (np.minimum(ay, by) <= by1[erow]) & (np.maximum(ay, by) >= by0[erow])
+    )
+    ring_near = np.bincount(eg, weights=near.astype(np.float64), minlength=n_rings) > 0
+
     # Ring pieces inside the buffer.
-    h, t0, t1 = clip_segments(ax, ay, bx, by, erow, ring_pts)
+    h = np.zeros(len(ax), dtype=bool)
+    t0 = np.zeros(len(ax))
+    t1 = np.ones(len(ax))
+    ni = np.nonzero(near)[0]
+    h[ni], t0[ni], t1[ni] = clip_segments(ax[ni], ay[ni], bx[ni], by[ni], erow[ni], ring_pts)
     dx, dy = bx - ax, by - ay
     qx0 = np.where(t0 == 0.0, ax, ax + t0 * dx)
     qy0 = np.where(t0 == 0.0, ay, ay + t0 * dy)
@@ -191,13 +213,14 @@ def polygons_overlay(parts: pa.Array, rings: pa.Array, origin_x, origin_y, metri
     vx_all, vy_all, ex_all, ey_all = _edges(ring_pts)
     beyond = np.zeros(n_rings * RING_EDGES, dtype=np.int64)
     ev_g, ev_k, ev_u = [], [], []
-    m = len(ax)
+    sel = np.nonzero(ring_near[eg])[0]
+    m = len(sel)
     for a in range(0, m, _CHUNK):
-        b = min(m, a + _CHUNK)
-        p = erow[a:b]
+        idx = sel[a:min(m, a + _CHUNK)]
+        p = erow[idx]
         vx, vy, ex, ey = vx_all[p], vy_all[p], ex_all[p], ey_all[p]
-        pax, pay = ax[a:b, None], ay[a:b, None]
-        pbx, pby = bx[a:b, None], by[a:b, None]
+        pax, pay = ax[idx, None], ay[idx, None]
+        pbx, pby = bx[idx, None], by[idx, None]
         sa = (ex * (pay - vy) - ey * (pax - vx)) > 0
         sb = (ex * (pby - vy) - ey * (pbx - vx)) > 0
         rx, ry = pbx - pax, pby - pay
@@ -207,16 +230,32 @@ def polygons_overlay(parts: pa.Array, rings: pa.Array, origin_x, origin_y, metri
         on_ray = (sa != sb) & (den != 0) & (u > 0.0)
         ii, kk = np.nonzero(on_ray)
         if len(ii):
-            g = eg[a:b][ii]
+            g = eg[idx][ii]
             np.add.at(beyond, g * RING_EDGES + kk, 1)
             uk = u[ii, kk]
             inner = uk < 1.0
             ev_g.append(g[inner])
             ev_k.append(kk[inner])
             ev_u.append(uk[inner])
+    # Far rings: the parity of one ray from buffer vertex 0 along edge 0 decides.
+    far = np.nonzero(~ring_near[eg])[0]
+    far_inside = np.zeros(n_rings, dtype=bool)
+    if len(far):
+        p = erow[far]
+        vx, vy, ex, ey = vx_all[p, 0], vy_all[p, 0], ex_all[p, 0], ey_all[p, 0]
+        sa = (ex * (ay[far] - vy) - ey * (ax[far] - vx)) > 0
+        sb = (ex * (by[far] - vy) - ey * (bx[far] - vx)) > 0
+        rx, ry = bx[far] - ax[far], by[far] - ay[far]
+        den = ex * ry - ey * rx
+        with np.errstate(divide="ignore", invalid="ignore"):
+            u = ((ax[far] - vx) * ry - (ay[far] - vy) * rx) / den
+        hits = (sa != sb) & (den != 0) & (u > 0.0)
+        far_inside = np.bincount(eg[far], weights=hits.astype(np.float64), minlength=n_rings) % 2 == 1
+        far_inside &= ~ring_near
     total = beyond.reshape(n_rings, RING_EDGES)
-    inside0 = total % 2 == 1
-    gk_all = np.arange(n_rings * RING_EDGES)
+    inside0 = (total % 2 == 1) | far_inside[:, None]
+    near_rings = np.nonzero(ring_near)[0]
+    gk_all = (near_rings[:, None] * RING_EDGES + np.arange(RING_EDGES)[None, :]).reshape(-1)
     if ev_g:
         cg = np.concatenate(ev_g)
         ck = np.concatenate(ev_k)
@@ -252,6 +291,15 @@ def polygons_overlay(parts: pa.Array, rings: pa.Array, origin_x, origin_y, metri
         ty = np.where(u1 == 1.0, end_y, vy + u1 * ey)
         contrib = area(sx, sy, tx, ty, ox[prow], oy[prow])
         term2 = np.bincount(g, weights=contrib, minlength=n_rings)
+    if np.any(far_inside):
+        fr = np.nonzero(far_inside)[0]
+        prow = ring_row[fr]
+        whole = area(
+            ring_pts[prow, :-1, 0].reshape(-1), ring_pts[prow, :-1, 1].reshape(-1),
+            ring_pts[prow, 1:, 0].reshape(-1), ring_pts[prow, 1:, 1].reshape(-1),
+            np.repeat(ox[prow], RING_EDGES), np.repeat(oy[prow], RING_EDGES),
+        ).reshape(-1, RING_EDGES).sum(axis=1)
+        term2[fr] += whole
     # The buffer runs clockwise, so its pieces enter the anticlockwise sum negated.
     ring_area = ring_term - term2
     sign = np.where(ring_index == 0, 1.0, -1.0)

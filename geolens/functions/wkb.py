@@ -372,3 +372,47 @@ def polygon_area(parts, metric: str) -> float:
             a = abs(float(np.sum(f(ring[:-1, 0], ring[:-1, 1], ring[1:, 0], ring[1:, 1], ox, oy))))
             total += a if ri == 0 else -a
     return total
+
+
+def simple_rings_valid(rings: list[np.ndarray]) -> np.ndarray:
+    """Validity of many single-ring polygons at once (closed rings, no repeated neighbours).
+
+    Rings of equal length are stacked and every pair of their edges is tested in
+    one pass: crossing, collinear overlap or any contact of non-adjacent edges,
+    and contacts of adjacent edges beyond their shared vertex, make a ring invalid.
+    """
+    out = np.ones(len(rings), dtype=bool)
+    by_len: dict[int, list[int]] = {}
+    for idx, r in enumerate(rings):
+        by_len.setdefault(len(r), []).append(idx)
+    for n, idxs in by_len.items():
+        rr = np.stack([rings[i] for i in idxs])
+        m = n - 1
+        ii, jj = np.triu_indices(m, 1)
+        ax, ay = rr[:, ii, 0], rr[:, ii, 1]
+        bx, by = rr[:, ii + 1, 0], rr[:, ii + 1, 1]
+        cx, cy = rr[:, jj, 0], rr[:, jj, 1]
+        dx, dy = rr[:, jj + 1, 0], rr[:, jj + 1, 1]
+        o1 = _orient(ax, ay, bx, by, cx, cy)
+        o2 = _orient(ax, ay, bx, by, dx, dy)
+        o3 = _orient(cx, cy, dx, dy, ax, ay)
+        o4 = _orient(cx, cy, dx, dy, bx, by)
+        proper = (o1 * o2 < 0) & (o3 * o4 < 0)
+        on_c = (o1 == 0) & _on_segment(ax, ay, bx, by, cx, cy)
+        on_d = (o2 == 0) & _on_segment(ax, ay, bx, by, dx, dy)
+        on_a = (o3 == 0) & _on_segment(cx, cy, dx, dy, ax, ay)
+        on_b = (o4 == 0) & _on_segment(cx, cy, dx, dy, bx, by)
+        use_x = np.abs(bx - ax) >= np.abs(by - ay)
+        i_lo = np.where(use_x, np.minimum(ax, bx), np.minimum(ay, by))
+        i_hi = np.where(use_x, np.maximum(ax, bx), np.maximum(ay, by))
+        j_lo = np.where(use_x, np.minimum(cx, dx), np.minimum(cy, dy))
+        j_hi = np.where(use_x, np.maximum(cx, dx), np.maximum(cy, dy))
+        overlap = (o1 == 0) & (o2 == 0) & (np.minimum(i_hi, j_hi) > np.maximum(i_lo, j_lo))
+        nxt = (jj == ii + 1)[None, :]
+        wrap = ((ii == 0) & (jj == m - 1))[None, :]
+        bad = proper | overlap
+        bad |= nxt & (on_d | on_a)
+        bad |= wrap & (on_c | on_b)
+        bad |= ~nxt & ~wrap & (on_a | on_b | on_c | on_d)
+        out[idxs] = ~np.any(bad, axis=1)
+    return out

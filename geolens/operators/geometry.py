@@ -34,6 +34,16 @@ DECODED_FIELDS = [
 _POINT_TYPE = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 
 
+def _simple_ring(parts) -> bool:
+    """One shell, no hole, 4 to 65 points, closed, with no repeated neighbouring points."""
+    if len(parts) != 1 or len(parts[0]) != 1:
+        return False
+    r = parts[0][0]
+    if not 4 <= len(r) <= 65 or np.isnan(r).any() or np.any(r[0] != r[-1]):
+        return False
+    return bool(np.all(np.any(r[1:] != r[:-1], axis=1)))
+
+
 def _decode_batch(batch: pa.RecordBatch, layer: str, wkb_col: str, keep: Sequence[str]) -> pa.RecordBatch:
     code = wkb.WKB_CODE_OF_KIND[layer]
     blobs = batch.column(wkb_col).to_pylist()
@@ -46,8 +56,9 @@ def _decode_batch(batch: pa.RecordBatch, layer: str, wkb_col: str, keep: Sequenc
     bounds = np.full((n, 4), np.nan)
     errors: list[str | None] = [None] * n
     valid = [None] * n
-    merc = [None] * n
-    geo = [None] * n
+    merc = geo = pa.nulls(n, pa.float64())
+    simple_idx: list[int] = []
+    simple_rings: list[np.ndarray] = []
     for i, blob in enumerate(blobs):
         if blob is None:
             geom_off.append(len(part_off) - 1)
@@ -75,13 +86,17 @@ def _decode_batch(batch: pa.RecordBatch, layer: str, wkb_col: str, keep: Sequenc
             valid[i] = True
         elif layer == "line":
             valid[i] = wkb.line_is_valid(parts)
-            merc[i] = wkb.line_length(parts, "mercator")
-            geo[i] = wkb.line_length(parts, "geodesic")
+        elif _simple_ring(parts):
+            simple_idx.append(i)
+            simple_rings.append(parts[0][0])
         else:
             valid[i] = wkb.polygon_is_valid(parts)
-            merc[i] = wkb.polygon_area(parts, "mercator")
-            geo[i] = wkb.polygon_area(parts, "geodesic")
+    if simple_idx:
+        for i, ok in zip(simple_idx, wkb.simple_rings_valid(simple_rings)):
+            valid[i] = bool(ok)
     xy = np.vstack(coords) if coords else np.zeros((0, 2))
+    if layer != "point":
+        merc, geo = _batch_measures(layer, xy, ring_off, part_off, geom_off, present)
     pts = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], fields=list(_POINT_TYPE))
     rings = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), pts)
     parts_arr = pa.ListArray.from_arrays(pa.array(part_off, pa.int32()), rings)
@@ -96,13 +111,67 @@ def _decode_batch(batch: pa.RecordBatch, layer: str, wkb_col: str, keep: Sequenc
         pa.array(bounds[:, 3], mask=np.isnan(bounds[:, 3])),
         pa.array(errors, pa.string()),
         pa.array(valid, pa.bool_()),
-        pa.array(merc, pa.float64()),
-        pa.array(geo, pa.float64()),
+        merc,
+        geo,
     ]
     names += [f.name for f in DECODED_FIELDS]
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
+def _batch_measures(layer, xy, ring_off, part_off, geom_off, present):
+    """Whole-feature Mercator and geodesic measures of every row of a batch at once."""
+    n = len(geom_off) - 1
+    ring_off = np.asarray(ring_off)
+    part_off = np.asarray(part_off)
+    geom_off = np.asarray(geom_off)
+    ring_len = np.diff(ring_off)
+    ring_part = np.repeat(np.arange(len(part_off) - 1), np.diff(part_off))
+    part_row = np.repeat(np.arange(n), np.diff(geom_off))
+    ring_row = part_row[ring_part] if len(ring_part) else np.zeros(0, np.int64)
+    pt_ring = np.repeat(np.arange(len(ring_len)), ring_len)
+    same = pt_ring[:-1] == pt_ring[1:] if len(pt_ring) > 1 else np.zeros(0, bool)
+    ax, ay = xy[:-1, 0][same], xy[:-1, 1][same]
+    bx, by = xy[1:, 0][same], xy[1:, 1][same]
+    eg = pt_ring[:-1][same]
+    if layer == "line":
+        row = ring_row[eg]
+        segs = np.stack([ax, ay, bx, by], axis=1)
+        nz = np.any(segs[:, :2] != segs[:, 2:], axis=1)
+        segs, row = segs[nz], row[nz]
+        swap = (segs[:, 0] > segs[:, 2]) | ((segs[:, 0] == segs[:, 2]) & (segs[:, 1] > segs[:, 3]))
+        segs = np.where(swap[:, None], segs[:, [2, 3, 0, 1]], segs)
+        keyed = np.unique(np.column_stack([row.astype(np.float64), segs]), axis=0) if len(segs) else np.zeros((0, 5))
+        row = keyed[:, 0].astype(np.int64)
+        m = np.bincount(row, weights=wkb.merc_piece_length(keyed[:, 1], keyed[:, 2], keyed[:, 3], keyed[:, 4]), minlength=n)
+        g = np.bincount(row, weights=wkb.geo_piece_length(keyed[:, 1], keyed[:, 2], keyed[:, 3], keyed[:, 4]), minlength=n)
+    else:
+        first = ring_off[:-1][eg]
+        ox, oy = xy[first, 0], xy[first, 1]
+        n_rings = len(ring_len)
+        ring_index = np.arange(n_rings) - np.repeat(part_off[:-1], np.diff(part_off))
+        sign = np.where(ring_index == 0, 1.0, -1.0)
+        out = []
+        for f in (wkb.merc_piece_area, wkb.geo_piece_area):
+            per_ring = np.abs(np.bincount(eg, weights=f(ax, ay, bx, by, ox, oy), minlength=n_rings))
+            per_ring = np.where(ring_len >= 4, per_ring, 0.0)
+            out.append(np.bincount(ring_row, weights=sign * per_ring, minlength=n))
+        m, g = out
+    mask = ~present
+    return pa.array(m, pa.float64(), mask=mask), pa.array(g, pa.float64(), mask=mask)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the session's cores when the input has fewer partitions.
+
+    Decoding is CPU-bound per row, so a one-file input would otherwise run in a
+    single task. Large inputs already have many more splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_layer(df: DataFrame, layer: str, wkb_col: str = "wkb_geometry", keep: Sequence[str] | None = None) -> DataFrame:
     """Add parts, bounds, error, valid and measures decoded from a WKB column.
 
@@ -117,7 +186,7 @@ def decode_layer(df: DataFrame, layer: str, wkb_col: str = "wkb_geometry", keep:
         keep_in = keep + [wkb_col]
     else:
         keep_in = keep
-    src = df.select(*keep_in)
+    src = spread(df.select(*keep_in))
     out_schema = T.StructType([src.schema[c] for c in keep] + DECODED_FIELDS)
 
     def run(batches):
