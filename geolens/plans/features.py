@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geolens import schemas
 from geolens.operators import buffers as buf
-from geolens.operators.curation import curate_layers, with_gid
+from geolens.operators.curation import curate_decoded, with_gid
 from geolens.operators.geometry import decode_layer
 from geolens.operators.overlay import PAIR_KEYS, measure_pairs
 from geolens.operators.spatial_join import Grid, candidate_pairs, classify, point_hits
@@ -22,6 +22,7 @@ from geolens.sources.workspace import Workspace
 LAYER_TABLES = {"point": "point_features", "line": "line_features", "polygon": "polygon_features"}
 TABLE_LAYERS = {v: k for k, v in LAYER_TABLES.items()}
 FEATURE_KEEP = ["osm_id", "geo_feature", "feature_type"]
+CURATED_COLUMNS = ["layer", "gid", "osm_id", "geo_feature", "feature_type", "wkb_geometry"]
 
 
 def layer_of(name: str) -> str:
@@ -84,14 +85,19 @@ def geographic_features(
     radii: Sequence[int] = buf.DEFAULT_RADII,
     metric: str = "mercator",
     grid: Grid = Grid(),
+    decoded: bool = False,
 ) -> DataFrame:
-    """The long result table for the given layers of curated features (raw WKB tables)."""
+    """The long result table for the given layers of curated features.
+
+    `features` are curated tables with raw WKB, or already decoded rows when
+    `decoded` is set.
+    """
     b = buf.buffers(sensors, radii, metric)
     frames = []
     for name, table in features.items():
         layer = layer_of(name)
-        pairs = layer_pairs(b, feature_geometry(table, layer), layer, metric, grid)
-        frames.append(layer_features(pairs, layer))
+        geom = table if decoded else feature_geometry(table, layer)
+        frames.append(layer_features(layer_pairs(b, geom, layer, metric, grid), layer))
     return union_features(frames)
 
 
@@ -102,13 +108,18 @@ def curate_job(ws: Workspace, raws: Mapping[str, DataFrame], keys: Mapping[str,
     """Curate the raw layers once and replace point_features, line_features, polygon_features.
 
     Ids are assigned over the union of the layers so they are unique across the
-    three tables; the union is staged once, partitioned by layer.
+    three tables. The union is staged once with its decoded geometry, so the
+    spatial join reads it back without decoding again; the layer tables hold
+    the raw bytes. Returns the staged decoded rows of each layer.
     """
-    staged = ws.replace_table(curate_layers(raws, keys), "curated_features")
+    staged = ws.replace_table(with_gid(curate_decoded(raws, keys)), "curated_decoded")
     out = {}
     for layer, table in LAYER_TABLES.items():
         if layer in keys:
-            out[layer] = ws.replace_table(staged.where(F.col("layer") == layer).drop("layer"), table)
+            rows = staged.where(F.col("layer") == layer)
+            ws.replace_table(rows.select(*CURATED_COLUMNS[1:]), table)
+            out[layer] = rows
+    ws.replace_table(staged.select(*CURATED_COLUMNS), "curated_features")
     return out
 
 
@@ -132,7 +143,7 @@ def geographic_features_job(
     """Mercator flagship: curate, join, measure, and replace `table` with a gid per row."""
     wanted = [layer_of(name) for name in layers]
     curated = curate_job(ws, raws, keys)
-    result = geographic_features(sensors, {lyr: curated[lyr] for lyr in wanted}, radii, "mercator")
+    result = geographic_features(sensors, {lyr: curated[lyr] for lyr in wanted}, radii, "mercator", decoded=True)
     written = ws.replace_table(with_gid(result), table)
     return written.select(*schemas.RESULT.fieldNames())
 
@@ -156,7 +167,7 @@ def geodesic_job(
     curated = curate_job(ws, raws, keys)
     summed = []
     for layer in wanted:
-        pairs = layer_pairs(b, feature_geometry(curated[layer], layer), layer, "geodesic")
+        pairs = layer_pairs(b, curated[layer], layer, "geodesic")
         staged = ws.replace_table(pair_rows(pairs, layer), f"{layer}_before_agg")
         agg = (
             staged.groupBy("sensor_id", "geom_type", "geo_feature", "feature_type", "buffer_size")
