@@ -87,13 +87,15 @@ def keep_frequent(tags: DataFrame, threshold: int = DEFAULT_THRESHOLD, counts: D
     when it is small enough.
     """
     counts = tag_counts(tags) if counts is None else counts
-    return tags.join(frequent_values(counts, threshold), ["layer", "geo_feature", "feature_type"], "left_semi")
+    kept = tags.join(frequent_values(counts, threshold), ["layer", "geo_feature", "feature_type"], "left_semi")
+    return kept.select(*tags.columns)
 
 
 def kept_tags(tags: DataFrame, counts: DataFrame, threshold: int, excluded: Sequence[str]) -> DataFrame:
     """Rows passing the value rules, before the geometry check."""
     frequent = frequent_values(counts, threshold).where(~F.col("feature_type").isin(list(excluded)))
-    return drop_tag_values(tags, excluded).join(frequent, ["layer", "geo_feature", "feature_type"], "left_semi")
+    kept = drop_tag_values(tags, excluded).join(frequent, ["layer", "geo_feature", "feature_type"], "left_semi")
+    return kept.select(*tags.columns)
 
 
 def curate_decoded(
