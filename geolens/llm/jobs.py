@@ -18,6 +18,7 @@ from geolens.llm.near_dedup import near_duplicate_classes
 from geolens.llm.packing import pack_documents
 from geolens.llm.quality import with_quality
 from geolens.llm.sharding import with_shards
+from geolens.llm.suffix_dedup import with_kept_bytes
 from geolens.llm.token_counts import with_token_counts
 from geolens.llm.url_filters import with_url_verdicts
 
@@ -82,3 +83,10 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicate_classes(table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document earlier ones hold already, and a digest of what stays."""
+    docs = with_kept_bytes(table(spark, base, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
