@@ -43,14 +43,18 @@ def _windows(words: Column, make) -> Column:
     return F.transform(starts, lambda first, i: make(first, *[F.get(words, i + k) for k in range(1, WORDS)]))
 
 
-def shingle_texts(words: Column) -> Column:
-    return _windows(words, lambda *run: F.concat_ws(" ", *run))
-
-
 def shingle_hashes(words: Column) -> Column:
     return _windows(words, F.xxhash64)
 
 
+def shingle_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row per shingle of each text: the key, its words w0 to w4 and their hash."""
+    names = [f"w{k}" for k in range(WORDS)]
+    shifted = [F.slice("words", F.lit(1 + k), F.greatest(F.size("words"), F.lit(1))).alias(name) for k, name in enumerate(names)]
+    runs = with_words(df, key).select(key, F.explode(F.arrays_zip(*shifted)).alias("run")).select(key, "run.*")
+    return runs.where(F.col(names[-1]).isNotNull()).withColumn("hash", F.xxhash64(*names))
+
+
 def sketches(items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The smallest shingle hashes of each item, as many as its size class needs: rows of item_id and hash."""
     hashed = with_words(items, "item_id").select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("words")))).alias("hashes"))
@@ -63,13 +67,13 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
     """Rows of doc_id, item_id, n_shingles (of the item), n_found and containment, for every item that a document holds."""
     texts = docs.select("doc_id", "text")
     small = written(sketches(items, threshold), "item_sketches")
-    hashes = with_words(texts, "doc_id").select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("hash"))
-    candidates = written(hashes.join(small, "hash").select("doc_id", "item_id").distinct(), "item_candidates")
+    candidates = written(shingle_rows(texts, "doc_id").select("doc_id", "hash").join(small, "hash").select("doc_id", "item_id").distinct(), "item_candidates")
 
-    shingles = with_words(items, "item_id").select("item_id", F.array_distinct(shingle_texts(F.col("words"))).alias("shingles"))
-    wanted = shingles.select("item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    run = [f"w{k}" for k in range(WORDS)]
+    wanted = written(shingle_rows(items, "item_id").select("item_id", *run).distinct(), "item_shingles")
+    sizes = wanted.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = with_words(suspects, "doc_id").select("doc_id", F.explode(shingle_texts(F.col("words"))).alias("shingle"))
-    found = held.join(written(wanted, "item_shingles"), "shingle").groupBy("doc_id", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_found"))
+    held = shingle_rows(suspects, "doc_id").select("doc_id", *run).join(wanted, run).select("doc_id", "item_id", *run).distinct()
+    found = held.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_found")).join(sizes, "item_id")
     share = F.col("n_found") / F.col("n_shingles")
-    return found.withColumn("containment", share).where(share >= threshold)
+    return found.select("doc_id", "item_id", "n_shingles", "n_found", share.alias("containment")).where(share >= threshold)

@@ -41,7 +41,7 @@ LENGTH = 50
 GRAM = 16
 #: Bytes of text per part; its fragments take about four times as much.
 PART_BYTES = 2 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Documents sampled to find strings that many documents share, and the share from which a string counts as one.
 SAMPLE_DOCUMENTS = 4000
 COMMON_SHARE = 0.01
@@ -70,16 +70,27 @@ def ordered_grams(data: np.ndarray, common: np.ndarray | None) -> np.ndarray:
     return x
 
 
-def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and minimiser of each run of neighbouring passages with the same minimiser in one text."""
+def keys_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hashes of `gram_hashes` for strings at the given places alone."""
+    grams = np.lib.stride_tricks.sliding_window_view(data, GRAM)[at]
+    return gram_hashes(grams.ravel())[::GRAM] if len(at) else np.zeros(0, np.uint64)
+
+
+def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Start, length, minimiser and its place for each run of neighbouring passages with the same minimiser in one text."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return (*[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     least, wide = ordered_grams(data, common), 1
+    # The lowest bits tell where a hash stands; no window is wider than 64 places.
+    least &= ~np.uint64(63)
+    least |= np.arange(len(least), dtype=np.uint64) & np.uint64(63)
     while wide < LENGTH - GRAM + 1:
         step = min(wide, LENGTH - GRAM + 1 - wide)
         np.minimum(least[:-step], least[step:], out=least[:-step])
         wide += step
     least = least[: len(data) - LENGTH + 1]
+    place = (least & np.uint64(63)).astype(np.int8)
+    least >>= np.uint64(6)
     change = np.zeros(len(least) + 1, np.int32)  # counts windows that leave their text
     ends = offsets[1:-1]
     np.add.at(change, np.clip(np.maximum(ends - LENGTH + 1, offsets[:-2]), 0, len(least)), 1)
@@ -90,7 +101,8 @@ def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None)
     start = np.flatnonzero(first)
     length = np.diff(np.append(start, len(least))) + LENGTH - 1
     keep = inside[start]
-    return start[keep], length[keep], least[start[keep]]
+    start, length = start[keep], length[keep]
+    return start, length, least[start], (place[start] - start) & 63
 
 
 def _packed(texts: np.ndarray, *numbers: np.ndarray) -> bytes:
@@ -112,13 +124,12 @@ def gathered(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return ranges.flatten().to_numpy()
 
 
-def repeats(texts: np.ndarray, length: np.ndarray, start: np.ndarray, doc: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeats(texts: np.ndarray, length: np.ndarray, start: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of runs of passages that a smaller document holds, from the fragments of one part."""
     none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.cumsum(length) - length
     # Only minimisers of several documents matter.
-    bounds = np.stack([at, at + length - GRAM + 1], axis=1).ravel()
-    key = np.minimum.reduceat(np.append(ordered_grams(texts, common), np.zeros(GRAM, np.uint64)), bounds)[::2]
+    key = keys_at(texts, at + place)
     order = np.argsort(key)
     group = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
     several = np.minimum.reduceat(doc[order], group) < np.maximum.reduceat(doc[order], group)
@@ -198,21 +209,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             texts, ids = as_text(batch.column(1)), batch.column(0).to_numpy()
             for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
                 data, offsets = text_bytes(texts.slice(i, j - i))
-                start, length, key = fragments(data, offsets, shared.value)
+                start, length, key, place = fragments(data, offsets, shared.value)
                 part = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24)).astype(np.int64) % parts
                 order = np.argsort(part, kind="stable")
                 start, length, part = start[order], length[order], part[order]
                 doc = np.searchsorted(offsets, start, side="right") - 1
                 text, ends = gathered(data, start, length), np.concatenate([[0], np.cumsum(length)])
                 bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-                blobs = [_packed(text[ends[a] : ends[b]], length[a:b], (start - offsets[doc])[a:b], ids[i + doc[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                blobs = [_packed(text[ends[a] : ends[b]], length[a:b], (start - offsets[doc])[a:b], ids[i + doc[a:b]], place[order][a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), pa.array(blobs, pa.binary())], names=["part", "blob"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
         for _, blobs in groupby(rows, key=lambda r: r[0]):
-            texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(blob.as_buffer(), 3) for _, blob in blobs), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *numbers, shared.value)], names=["doc_id", "start", "end"])
+            texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(blob.as_buffer(), 4) for _, blob in blobs), strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *numbers)], names=["doc_id", "start", "end"])
 
     routed = docs.mapInArrow(route, "part long, blob binary")
     return routed.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc_id long, start long, end long")
