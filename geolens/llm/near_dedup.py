@@ -29,13 +29,13 @@ from pyspark.sql.types import DoubleType
 
 from geolens.llm.arrow_text import as_text, slices, text_bytes
 from geolens.llm.components import component_labels
-from geolens.llm.storage import written
+from geolens.llm.storage import Scratch, written
 from geolens.llm.word_shingles import mixed, shingle_counts
 
 THRESHOLD = 0.8
 BANDS = 20
 BAND_REGISTERS = 5
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def prob_min_hash(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -105,38 +105,40 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: doc_id and class_id, the least doc_id of its class."""
-    sketches = written(sketched(docs.select("doc_id", "text")), "sketches")
-    copies = written(sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.any_value("bands").alias("bands")), "texts")
-
-    members = copies.select("text_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a < b")
-    buckets = written(members.join(shared.select("bucket"), "bucket"), "buckets")
-    suspects = buckets.select(F.col("text_id").alias("doc_id")).distinct()
-    sets = written(sketches.select("doc_id", "shingles").join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "suspects")
-
-    labels = written(suspects.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("label")), "labels")
-    links = tried = None
-    turn = 0
-    while True:
-        # Buckets that still hold several classes, each with the text that leads this round.
-        placed = buckets.join(labels, buckets["text_id"] == labels["node"]).select("bucket", "text_id", "label")
-        order = F.col("text_id") if turn == 0 else F.xxhash64("bucket", "text_id", F.lit(turn))
-        leaders = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(order.alias("o"), "text_id", "label")).alias("lead"))
-        leaders = leaders.where("low < high").select("bucket", F.col("lead.text_id").alias("leader"), F.col("lead.label").alias("class"))
-        met = placed.join(leaders, "bucket").where(F.col("label") != F.col("class"))
-        pairs = met.select(F.least("leader", "text_id").alias("a"), F.greatest("leader", "text_id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        one, two = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
-        compared = written(pairs.join(one, "a").join(two, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity")), "compared")
-        found = compared.where(F.col("similarity") >= threshold).select("a", "b")
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            break
-        labels = component_labels(links, labels)
-        turn += 1
-
-    classes = copies.select("digest", "text_id").join(labels, F.col("text_id") == F.col("node"), "left")
-    classes = classes.select("digest", F.coalesce("label", "text_id").alias("class_id"))
-    return sketches.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    with Scratch(docs.sparkSession) as scratch:
+        sketches = scratch.written(sketched(docs.select("doc_id", "text")), "sketches")
+        copies = scratch.written(sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.any_value("bands").alias("bands")), "texts")
+
+        members = copies.select("text_id", F.explode("bands").alias("bucket"))
+        shared = members.groupBy("bucket").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).where("a < b")
+        buckets = scratch.written(members.join(shared.select("bucket"), "bucket"), "buckets")
+        suspects = buckets.select(F.col("text_id").alias("doc_id")).distinct()
+        sets = scratch.written(sketches.select("doc_id", "shingles").join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "suspects")
+
+        labels = scratch.written(suspects.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("label")), "labels")
+        links = tried = None
+        turn = 0
+        while True:
+            # Buckets that still hold several classes, each with the text that leads this round.
+            placed = buckets.join(labels, buckets["text_id"] == labels["node"]).select("bucket", "text_id", "label")
+            order = F.col("text_id") if turn == 0 else F.xxhash64("bucket", "text_id", F.lit(turn))
+            leaders = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(order.alias("o"), "text_id", "label")).alias("lead"))
+            leaders = leaders.where("low < high").select("bucket", F.col("lead.text_id").alias("leader"), F.col("lead.label").alias("class"))
+            met = placed.join(leaders, "bucket").where(F.col("label") != F.col("class"))
+            pairs = met.select(F.least("leader", "text_id").alias("a"), F.greatest("leader", "text_id").alias("b")).distinct()
+            if tried is not None:
+                pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            one, two = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
+            compared = scratch.written(pairs.join(one, "a").join(two, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity")), "compared")
+            found = compared.where(F.col("similarity") >= threshold).select("a", "b")
+            tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
+            links = found if links is None else links.union(found)
+            if found.isEmpty():
+                break
+            labels = component_labels(links, labels, scratch)
+            turn += 1
+
+        classes = copies.select("digest", "text_id").join(labels, F.col("text_id") == F.col("node"), "left")
+        classes = classes.select("digest", F.coalesce("label", "text_id").alias("class_id"))
+        found = sketches.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+        return written(found, "classes")

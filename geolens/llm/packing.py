@@ -32,7 +32,7 @@ from geolens.llm.tokenizing import encoder, read_tokenizer
 
 GROUP_PIECES = 50_000
 #: Steps of branch and bound for each group of pieces.
-MOST_STEPS = 200_000
+MOST_STEPS = 20_000
 
 
 def token_pieces(df: DataFrame, tokenizer_file: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:

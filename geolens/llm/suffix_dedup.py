@@ -41,7 +41,7 @@ LENGTH = 50
 GRAM = 16
 #: Bytes of text per part; its fragments take about four times as much.
 PART_BYTES = 2 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Documents sampled to find strings that many documents share, and the share from which a string counts as one.
 SAMPLE_DOCUMENTS = 4000
 COMMON_SHARE = 0.01
@@ -218,12 +218,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
                 blobs = [_packed(text[ends[a] : ends[b]], length[a:b], (start - offsets[doc])[a:b], ids[i + doc[a:b]], place[order][a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), pa.array(blobs, pa.binary())], names=["part", "blob"])
+            pa.default_memory_pool().release_unused()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
         for _, blobs in groupby(rows, key=lambda r: r[0]):
             texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(blob.as_buffer(), 4) for _, blob in blobs), strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *numbers)], names=["doc_id", "start", "end"])
+            pa.default_memory_pool().release_unused()
 
     routed = docs.mapInArrow(route, "part long, blob binary")
     return routed.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc_id long, start long, end long")
