@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geolens.llm.template import BREAK, compile_template
+from geolens.llm.template import compile_template
 
 CHAT_TEMPLATE = (
     "{% for turn in turns %}<|im_start|>{{ turn.role | line }}\n"
@@ -70,12 +70,11 @@ def format_conversations(df: DataFrame, template: str = CHAT_TEMPLATE, part_char
             texts: list[str] = []
             spans: list[dict] = []
             size = part = 0
-            for piece in write({"turns": ({"role": role, "text": text} for _, role, text in turns)}):
-                if piece is BREAK and size > part_chars:
+            for text, learned in write({"turns": ({"role": role, "text": text} for _, role, text in turns)}):
+                if learned is None and size > part_chars:
                     rows.append({"conv_id": conv, "part": part, "formatted": "".join(texts), "loss_spans": spans})
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, texts, spans, held, size, part = [], [], [], 0, 0, part + 1
-                text, learned = piece
                 if learned:
                     spans.append({"start": size, "end": size + len(text)})
                 texts.append(text)

@@ -213,10 +213,10 @@ def expression(tree: tuple, filters: Filters) -> Callable[[dict], object]:
     return lambda scope, join=_BINARY[kind]: join(left(scope), right(scope))
 
 
-Piece = tuple[str, bool]
+Piece = tuple[str, bool | None]
 
-#: Comes between two rounds of a loop, so that a reader can cut the text there.
-BREAK: Piece = ("", False)
+#: Comes between two rounds of a loop, so that a reader can cut the text there; it is neither generated nor not.
+BREAK: Piece = ("", None)
 
 
 def renderer(tree: tuple, filters: Filters, generated: bool = False) -> Callable[[dict], Iterator[Piece]]:
