@@ -238,22 +238,23 @@ def polygon_is_valid(parts) -> bool:
             r1, r2 = sorted((int(rid[a_i]), int(rid[a_j])))
             touches.add((r1, r2, float(pt[0]), float(pt[1])))
 
-    # Interior connectivity: within a part, ring contacts must form a forest.
-    parent = list(range(len(rings)))
+    # Interior connectivity: within a part, rings and the points where they touch must form a forest.
+    # Several rings may meet at one point; a closed chain of touches cuts the interior in two.
+    parent: dict = {}
 
     def find(k):
+        parent.setdefault(k, k)
         while parent[k] != k:
             parent[k] = parent[parent[k]]
             k = parent[k]
         return k
 
-    for r1, r2, _x, _y in sorted(touches):
-        if rings[r1][0] != rings[r2][0]:
-            continue
-        f1, f2 = find(r1), find(r2)
-        if f1 == f2:
+    contacts = {(r, rings[r1][0], x, y) for r1, r2, x, y in touches if rings[r1][0] == rings[r2][0] for r in (r1, r2)}
+    for ring, part, x, y in sorted(contacts):
+        ring_root, point_root = find(ring), find((part, x, y))
+        if ring_root == point_root:
             return False
-        parent[f1] = f2
+        parent[ring_root] = point_root
 
     by_part: dict[int, list[int]] = {}
     for k, (pi, ri, _r) in enumerate(rings):

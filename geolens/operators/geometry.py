@@ -161,15 +161,13 @@ def _batch_measures(layer, xy, ring_off, part_off, geom_off, present):
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the session's cores when the input has fewer partitions.
+    """Deal rows out over the session's cores when the input has fewer files than that.
 
-    Decoding is CPU-bound per row, so a one-file input would otherwise run in a
-    single task. Large inputs already have many more splits and are left alone.
+    Decoding is bound by CPU, so a one-file input would otherwise run in a single task.
+    The number of files comes from the plan; no job runs for it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def decode_layer(df: DataFrame, layer: str, wkb_col: str = "wkb_geometry", keep: Sequence[str] | None = None) -> DataFrame:

@@ -353,7 +353,8 @@ def layer_reproject(spark, base):
     from geolens.functions.projection import merc_inv_lat, merc_inv_lon, merc_x, merc_y
 
     s = src.read_sensors(spark, base).select("sensor_id", "lon", "lat")
-    s = s.withColumn("x", merc_x(F.col("lon"))).withColumn("y", merc_y(F.col("lat")))
+    placed = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    s = s.withColumn("x", F.when(placed, merc_x(F.col("lon")))).withColumn("y", F.when(placed, merc_y(F.col("lat"))))
     return s.withColumn("back_lon", merc_inv_lon(F.col("x"))).withColumn("back_lat", merc_inv_lat(F.col("y")))
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from geolens import schemas
 
+#: How written results spell a null, so that empty text stays empty text.
+NULL = "\\N"
+
 SAVE_MODES = ("error", "errorifexists", "overwrite", "ignore")
 
 
@@ -25,8 +28,8 @@ def read_sensor_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     return spark.read.schema(schemas.SENSOR_CSV).option("header", True).option("mode", "FAILFAST").csv(paths)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> str:
-    """Headered, quoted CSV; one data file only when asked."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "error", null: str = "") -> str:
+    """Headered, quoted CSV that keeps blanks around text; one data file only when asked."""
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
     out = df.repartition(1) if single_file else df
@@ -35,7 +38,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
         .option("header", True)
         .option("quoteAll", False)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", null)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -48,6 +53,9 @@ def read_csv(spark: SparkSession, paths: Sequence[str] | str, schema: T.StructTy
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(paths)
     )
@@ -59,27 +67,18 @@ def result_folder(base: str, layer_table: str, run_id: str) -> str:
 
 def write_features(df: DataFrame, base: str, layer_table: str, run_id: str, single_file: bool = False, mode: str = "overwrite") -> str:
     """Write one layer's result as BASE/LAYER_RUNID."""
-    return write_csv(df, result_folder(base, layer_table, run_id), single_file, mode)
-
-
-def _hadoop_glob(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return sorted(str(s.getPath().toString()) for s in (found or []) if s.isDirectory())
+    return write_csv(df, result_folder(base, layer_table, run_id), single_file, mode, NULL)
 
 
 def layer_folders(spark: SparkSession, base: str, run_id: str, layer_tables: Sequence[str]) -> list[str]:
-    """Exactly one result folder per layer for the run, or an error."""
-    folders = []
-    for table in layer_tables:
-        hits = _hadoop_glob(spark, f"{base.rstrip('/')}/{table}_{run_id}*")
-        if not hits:
-            raise FileNotFoundError(f"no result folder for {table} and run {run_id} under {base}")
-        if len(hits) > 1:
-            raise ValueError(f"ambiguous result folders for {table} and run {run_id}: {hits}")
-        folders.append(hits[0])
+    """The result folder of each layer for exactly this run, or an error."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folders = [result_folder(base, table, run_id) for table in layer_tables]
+    for folder in folders:
+        path = hadoop.Path(folder)
+        if not path.getFileSystem(conf).exists(path):
+            raise FileNotFoundError(f"no result folder {folder}")
     return folders
 
 
@@ -87,5 +86,5 @@ def merge_results(spark: SparkSession, base: str, run_id: str, layer_tables: Seq
     """Bag union of the run's per-layer folders, written as BASE/geographic_features.csv."""
     merged = read_csv(spark, layer_folders(spark, base, run_id, layer_tables), schemas.RESULT)
     out = f"{base.rstrip('/')}/geographic_features.csv"
-    write_csv(merged, out, single_file=single_file, mode="overwrite")
+    write_csv(merged, out, single_file=single_file, mode="overwrite", null=NULL)
     return read_csv(spark, out, schemas.RESULT)

@@ -178,3 +178,12 @@ def test_geodesic_direct_inverse_round_trip():
     assert np.allclose(d, 1000.0, rtol=1e-9)
     # One degree of latitude near 37 N is about 111 km on WGS84.
     assert geodesy.inverse([0.0], [36.5], [0.0], [37.5])[0] == pytest.approx(110_996, rel=1e-3)
+
+
+def test_rings_may_meet_at_one_point():
+    shell = np.array([[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], float)
+    low, high = np.array([[0, 0], [4, 1], [4, 2], [0, 0]], float), np.array([[0, 0], [1, 4], [2, 4], [0, 0]], float)
+    assert wkb.polygon_is_valid([[shell, low, high]])
+    # The two holes also touch far from the corner, which cuts off the part between them.
+    closed = np.array([[0, 0], [4, 2], [1, 4], [0, 0]], float)
+    assert not wkb.polygon_is_valid([[shell, low, closed]])

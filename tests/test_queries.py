@@ -121,3 +121,20 @@ def test_quantiles_are_group_values_near_rank(spark, data_dir):
             target = math.ceil(qq * n)
             pos = np.nonzero(v == row[col])[0] + 1
             assert len(pos) and np.min(np.abs(pos - target)) <= max(1, 0.01 * n)
+
+
+def test_reprojected_positions_need_both_coordinates(spark, data_dir):
+    rows = queries.layer_reproject(spark, f"{data_dir}/odd").collect() + queries.layer_reproject(spark, f"{data_dir}/sf0.1").collect()
+    assert any(r.lon is None or r.lat is None for r in rows)
+    for r in rows:
+        missing = r.lon is None or r.lat is None
+        assert (r.x is None) == (r.y is None) == missing
+
+
+def test_building_a_query_decodes_nothing(spark, data_dir):
+    spark.sparkContext.setJobGroup("building", "jobs that run before an action")
+    queries.curate_line_layer(spark, f"{data_dir}/sf0.001")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("", "")
+    # Reading the schema of a file and the small configuration table.
+    assert len(jobs) <= 3

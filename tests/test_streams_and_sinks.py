@@ -68,14 +68,14 @@ def test_tag_count_stream_restart(spark, data_dir, tmp_path):
 
 def test_csv_sink_round_trip_with_awkward_text(spark, tmp_path):
     # Made-up category names with commas, quotes and a line break.
-    rows = [(1, "point", "highway", 'a,"b"', 100, 2), (2, "point", "highway", "line\nbreak", 500, 3), (3, "point", "highway", None, 1000, 1)]
+    rows = [(1, "point", "highway", 'a,"b"', 100, 2), (2, "point", "highway", "line\nbreak", 500, 3), (3, "point", "highway", None, 1000, 1), (4, "point", "highway", "", 1000, 1), (5, "point", "highway", " padded  ", 1000, 1)]
     schema = "sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int, value bigint"
     df = spark.createDataFrame(rows, schema)
     out = files.write_features(df, str(tmp_path), "point_features", "r1", single_file=True, mode="error")
     data = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(data) == 1
     back = files.read_csv(spark, out, df.schema)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     with pytest.raises(Exception):
         files.write_features(df, str(tmp_path), "point_features", "r1", mode="error")
 
@@ -87,6 +87,14 @@ def test_merge_raises_on_missing_layer(spark, tmp_path):
         files.merge_results(spark, str(tmp_path), "r9", ["point_features", "line_features"])
 
 
+def test_merge_takes_exactly_the_named_run(spark, tmp_path):
+    for run, sensor in (("1", 1), ("12", 2)):
+        files.write_features(spark.createDataFrame([(sensor, "point", "highway", "stop", 100, 1.0)], schemas.RESULT), str(tmp_path), "point_features", run)
+    assert [r.sensor_id for r in files.merge_results(spark, str(tmp_path), "1", ["point_features"]).collect()] == [1]
+    with pytest.raises(FileNotFoundError):
+        files.merge_results(spark, str(tmp_path), "2", ["point_features"])
+
+
 def test_layer_name_checked_before_reading(spark):
     with pytest.raises(ValueError):
         queries._layer_run(spark, "/nonexistent", "road_features")
