@@ -41,7 +41,7 @@ LENGTH = 50
 GRAM = 16
 #: Bytes of text per part; its fragments take about four times as much.
 PART_BYTES = 2 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 #: Documents sampled to find strings that many documents share, and the share from which a string counts as one.
 SAMPLE_DOCUMENTS = 4000
 COMMON_SHARE = 0.01
@@ -105,14 +105,14 @@ def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None)
     return start, length, least[start], (place[start] - start) & 63
 
 
-def _packed(texts: np.ndarray, *numbers: np.ndarray) -> bytes:
+def _packed(press: zstandard.ZstdCompressor, texts: np.ndarray, *numbers: np.ndarray) -> bytes:
     """Columns of integers and the fragments' text as one compressed value."""
     columns = [np.diff(x.astype("<i8"), prepend=0).tobytes() for x in numbers]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([np.int64(len(numbers[0])).tobytes(), *columns, texts.tobytes()]))
+    return press.compress(b"".join([np.int64(len(numbers[0])).tobytes(), *columns, texts.tobytes()]))
 
 
-def _unpacked(blob: bytes, numbers: int) -> tuple[np.ndarray, ...]:
-    data = zstandard.ZstdDecompressor().decompress(blob)
+def _unpacked(press: zstandard.ZstdDecompressor, blob: bytes, numbers: int) -> tuple[np.ndarray, ...]:
+    data = press.decompress(blob)
     n = int(np.frombuffer(data, "<i8", 1)[0])
     columns = np.frombuffer(data, "<i8", n * numbers, 8).reshape(numbers, n)
     return np.frombuffer(data, np.uint8, offset=8 + 8 * n * numbers), *np.cumsum(columns, axis=1)
@@ -205,6 +205,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(common_strings(docs, rows))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts, ids = as_text(batch.column(1)), batch.column(0).to_numpy()
             for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
@@ -216,14 +217,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 doc = np.searchsorted(offsets, start, side="right") - 1
                 text, ends = gathered(data, start, length), np.concatenate([[0], np.cumsum(length)])
                 bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-                blobs = [_packed(text[ends[a] : ends[b]], length[a:b], (start - offsets[doc])[a:b], ids[i + doc[a:b]], place[order][a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                blobs = [_packed(press, text[ends[a] : ends[b]], length[a:b], (start - offsets[doc])[a:b], ids[i + doc[a:b]], place[order][a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), pa.array(blobs, pa.binary())], names=["part", "blob"])
             pa.default_memory_pool().release_unused()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdDecompressor()
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
         for _, blobs in groupby(rows, key=lambda r: r[0]):
-            texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(blob.as_buffer(), 4) for _, blob in blobs), strict=True))
+            texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(press, blob.as_buffer(), 4) for _, blob in blobs), strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *numbers)], names=["doc_id", "start", "end"])
             pa.default_memory_pool().release_unused()
 
