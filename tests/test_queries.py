@@ -131,10 +131,13 @@ def test_reprojected_positions_need_both_coordinates(spark, data_dir):
         assert (r.x is None) == (r.y is None) == missing
 
 
-def test_building_a_query_decodes_nothing(spark, data_dir):
+def test_building_a_curation_runs_no_job(spark, data_dir):
+    from geolens.operators.curation import curate_decoded
+
+    base = f"{data_dir}/sf0.001"
+    raws, keys = queries._raws(spark, base, ["line"]), {"line": queries._keys(spark, base)["line"]}
     spark.sparkContext.setJobGroup("building", "jobs that run before an action")
-    queries.curate_line_layer(spark, f"{data_dir}/sf0.001")
+    rows = curate_decoded(raws, keys)
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     spark.sparkContext.setJobGroup("", "")
-    # Reading the schema of a file and the small configuration table.
-    assert len(jobs) <= 3
+    assert not jobs and rows.columns
