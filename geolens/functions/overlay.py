@@ -27,6 +27,8 @@ import pyarrow.compute as pc
 from geolens.functions.wkb import PIECE_AREA, PIECE_LENGTH
 
 RING_EDGES = 32
+#: Degrees, about a micrometre.
+LINE_TOLERANCE = 1e-11
 _CHUNK = 16384
 
 
@@ -109,6 +111,53 @@ def clip_segments(x0, y0, x1, y1, pidx, ring_pts):
     return hit, t0, t1
 
 
+def distinct_stretches(row: np.ndarray, segs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segments (x0, y0, x1, y1) without the stretches that another segment of the same row covers already.
+
+    Segments lie on one line when their directions differ by less than 1e-9 and their
+    offsets by less than LINE_TOLERANCE. Along each line they are walked in order, and
+    each keeps only what lies beyond those before it.
+    """
+    some = np.any(segs[:, :2] != segs[:, 2:], axis=1)
+    row, segs = row[some], segs[some]
+    if len(row) < 2:
+        return row, segs
+    swap = (segs[:, 0] > segs[:, 2]) | ((segs[:, 0] == segs[:, 2]) & (segs[:, 1] > segs[:, 3]))
+    segs = np.where(swap[:, None], segs[:, [2, 3, 0, 1]], segs)
+    angle = np.arctan2(segs[:, 3] - segs[:, 1], segs[:, 2] - segs[:, 0])
+    order = np.lexsort((angle, row))
+    row, segs, angle = row[order], segs[order], angle[order]
+
+    def runs(*breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each element's run and the run's first element."""
+        new = np.concatenate([[True], np.logical_or.reduce(breaks)])
+        number = np.cumsum(new) - 1
+        return number, np.flatnonzero(new)[number]
+
+    parallel, first = runs(np.diff(row) != 0, np.diff(angle) > 1e-9)
+    ux, uy = np.cos(angle[first]), np.sin(angle[first])
+    offset = ux * (segs[:, 1] - segs[first, 1]) - uy * (segs[:, 0] - segs[first, 0])
+    order = np.lexsort((offset, parallel))
+    row, segs, parallel, offset, ux, uy = (a[order] for a in (row, segs, parallel, offset, ux, uy))
+    line, first = runs(np.diff(parallel) != 0, np.diff(offset) > LINE_TOLERANCE)
+    start = ux * (segs[:, 0] - segs[first, 0]) + uy * (segs[:, 1] - segs[first, 1])
+    end = ux * (segs[:, 2] - segs[first, 0]) + uy * (segs[:, 3] - segs[first, 1])
+    order = np.lexsort((end, start, line))
+    row, segs, line, start, end = (a[order] for a in (row, segs, line, start, end))
+
+    by_end = np.lexsort((end, line))
+    rank = np.empty(len(line), np.int64)
+    rank[by_end] = np.arange(len(line))
+    before = np.concatenate([[0], by_end[np.maximum.accumulate(rank)[:-1]]])  # reaches farthest of those before
+    same = line[before] == line
+    same[0] = False
+    covered = same & (end <= end[before] + LINE_TOLERANCE)
+    partly = same & ~covered & (start < end[before] - LINE_TOLERANCE)
+    reach = segs[before, 2:]
+    segs[partly, :2] = reach[partly]
+    return row[~covered], segs[~covered]
+
+
 def lines_overlay(parts: pa.Array, rings: pa.Array, metric: str):
     """(hit, value) per pair for MultiLineString features."""
     n = len(parts)
@@ -128,15 +177,7 @@ def lines_overlay(parts: pa.Array, rings: pa.Array, metric: str):
         (np.minimum(segs[:, 0], segs[:, 2]) <= bx1[row]) & (np.maximum(segs[:, 0], segs[:, 2]) >= bx0[row])
         & (np.minimum(segs[:, 1], segs[:, 3]) <= by1[row]) & (np.maximum(segs[:, 1], segs[:, 3]) >= by0[row])
     )
-    # Drop zero-length and repeated undirected segments of the same pair.
-    nz = near & np.any(segs[:, :2] != segs[:, 2:], axis=1)
-    segs, row = segs[nz], row[nz]
-    swap = (segs[:, 0] > segs[:, 2]) | ((segs[:, 0] == segs[:, 2]) & (segs[:, 1] > segs[:, 3]))
-    segs = np.where(swap[:, None], segs[:, [2, 3, 0, 1]], segs)
-    if len(segs):
-        keyed = np.unique(np.column_stack([row.astype(np.float64), segs]), axis=0)
-        row = keyed[:, 0].astype(np.int64)
-        segs = keyed[:, 1:]
+    row, segs = distinct_stretches(row[near], segs[near])
     h, t0, t1 = clip_segments(segs[:, 0], segs[:, 1], segs[:, 2], segs[:, 3], row, ring_pts)
     dx, dy = segs[:, 2] - segs[:, 0], segs[:, 3] - segs[:, 1]
     qx0, qy0 = segs[:, 0] + t0 * dx, segs[:, 1] + t0 * dy

@@ -49,33 +49,6 @@ def np_merc_y(lat):
     return WGS84_A * np.log(np.tan(math.pi / 4.0 + np.radians(lat) / 2.0))
 
 
-def meridian_radius(phi):
-    """Radius of curvature in the meridian, M(phi), phi in radians (numpy)."""
-    s = np.sin(phi)
-    return WGS84_A * (1.0 - WGS84_E2) / (1.0 - WGS84_E2 * s * s) ** 1.5
-
-
-def normal_radius(phi):
-    """Radius of curvature in the prime vertical, N(phi), phi in radians (numpy)."""
-    s = np.sin(phi)
-    return WGS84_A / np.sqrt(1.0 - WGS84_E2 * s * s)
-
-
-def col_local_metres(lon: Column, lat: Column, lon0: Column, lat0: Column) -> tuple[Column, Column]:
-    """Approximate ground offsets (east, north) in metres of (lon, lat) from (lon0, lat0).
-
-    Uses the ellipsoid's radii of curvature at the mid-latitude; accurate to about
-    1e-8 relative within a few kilometres, which is all the scalar fast paths need.
-    """
-    phim = F.radians((lat + lat0) / 2.0)
-    s2 = F.pow(F.sin(phim), 2)
-    m = F.lit(WGS84_A * (1.0 - WGS84_E2)) / F.pow(F.lit(1.0) - F.lit(WGS84_E2) * s2, 1.5)
-    n = F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(WGS84_E2) * s2)
-    east = n * F.cos(phim) * F.radians(lon - lon0)
-    north = m * F.radians(lat - lat0)
-    return east, north
-
-
 def authalic_q(phi):
     """Snyder's q(phi) for the WGS84 ellipsoid (numpy); area element is a^2/2 q'(phi)."""
     e = math.sqrt(WGS84_E2)

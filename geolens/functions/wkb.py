@@ -332,49 +332,6 @@ PIECE_LENGTH = {"mercator": merc_piece_length, "geodesic": geo_piece_length}
 PIECE_AREA = {"mercator": merc_piece_area, "geodesic": geo_piece_area}
 
 
-def unique_segments(segs: np.ndarray) -> np.ndarray:
-    """Drop zero-length and repeated undirected segments; segs is (m, 4) x0,y0,x1,y1."""
-    if len(segs) == 0:
-        return segs
-    nz = np.any(segs[:, :2] != segs[:, 2:], axis=1)
-    segs = segs[nz]
-    swap = (segs[:, 0] > segs[:, 2]) | ((segs[:, 0] == segs[:, 2]) & (segs[:, 1] > segs[:, 3]))
-    canon = np.where(swap[:, None], segs[:, [2, 3, 0, 1]], segs)
-    return np.unique(canon, axis=0)
-
-
-def line_segments(parts) -> np.ndarray:
-    chunks = [np.hstack([p[0][:-1], p[0][1:]]) for p in parts if len(p[0]) >= 2]
-    return np.vstack(chunks) if chunks else np.zeros((0, 4))
-
-
-def line_length(parts, metric: str) -> float:
-    segs = unique_segments(line_segments(parts))
-    if len(segs) == 0:
-        return 0.0
-    return float(PIECE_LENGTH[metric](segs[:, 0], segs[:, 1], segs[:, 2], segs[:, 3]).sum())
-
-
-def ring_signed_area_deg(ring: np.ndarray) -> float:
-    x = ring[:, 0] - ring[0, 0]
-    y = ring[:, 1] - ring[0, 1]
-    return 0.5 * float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
-
-
-def polygon_area(parts, metric: str) -> float:
-    """Area with holes removed; ring direction is ignored."""
-    f = PIECE_AREA[metric]
-    total = 0.0
-    for part in parts:
-        for ri, ring in enumerate(part):
-            if len(ring) < 4:
-                continue
-            ox, oy = ring[0, 0], ring[0, 1]
-            a = abs(float(np.sum(f(ring[:-1, 0], ring[:-1, 1], ring[1:, 0], ring[1:, 1], ox, oy))))
-            total += a if ri == 0 else -a
-    return total
-
-
 def simple_rings_valid(rings: list[np.ndarray]) -> np.ndarray:
     """Validity of many single-ring polygons at once (closed rings, no repeated neighbours).
 

@@ -91,27 +91,42 @@ def keep_frequent(tags: DataFrame, threshold: int = DEFAULT_THRESHOLD, counts: D
     return kept.select(*tags.columns)
 
 
-def kept_tags(tags: DataFrame, counts: DataFrame, threshold: int, excluded: Sequence[str]) -> DataFrame:
+def kept_tags(tags: DataFrame, frequent: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """Rows passing the value rules, before the geometry check."""
-    frequent = frequent_values(counts, threshold).where(~F.col("feature_type").isin(list(excluded)))
     kept = drop_tag_values(tags, excluded).join(frequent, ["layer", "geo_feature", "feature_type"], "left_semi")
     return kept.select(*tags.columns)
 
 
+def frequent_layer_values(
+    raws: Mapping[str, DataFrame],
+    keys: Mapping[str, Sequence[str]],
+    threshold: int = DEFAULT_THRESHOLD,
+    excluded: Sequence[str] = DEFAULT_EXCLUDED,
+) -> DataFrame:
+    """The tag values of each layer and key that curation keeps."""
+    counts = tag_counts(unpivot_layers(raws, keys, with_geometry=False))
+    return frequent_values(counts, threshold).where(~F.col("feature_type").isin(list(excluded)))
+
+
 def curate_decoded(
     raws: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],
     threshold: int = DEFAULT_THRESHOLD,
     excluded: Sequence[str] = DEFAULT_EXCLUDED,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Curated rows of all configured layers with decoded geometry, before ids.
 
     Counting reads only the tag columns; the geometry is decoded only for rows
     whose value survived, and each layer is decoded with its own type rules.
+    `frequent` is the result of `frequent_layer_values` if a job has written it:
+    the planner then knows its size and can send it to the rows, so that no
+    geometry is shuffled.
     """
-    counts = tag_counts(unpivot_layers(raws, keys, with_geometry=False))
+    if frequent is None:
+        frequent = frequent_layer_values(raws, keys, threshold, excluded)
     tags = unpivot_layers(raws, keys, with_geometry=True)
-    kept = kept_tags(tags, counts, threshold, excluded)
+    kept = kept_tags(tags, frequent, excluded)
     decoded = None
     for layer in schemas.LAYERS:
         if layer not in keys:

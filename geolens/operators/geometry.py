@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from geolens import schemas
 from geolens.functions import wkb
+from geolens.functions.overlay import distinct_stretches
 
 DECODED_FIELDS = [
     T.StructField("parts", schemas.GEOMETRY),
@@ -136,14 +137,9 @@ def _batch_measures(layer, xy, ring_off, part_off, geom_off, present):
     if layer == "line":
         row = ring_row[eg]
         segs = np.stack([ax, ay, bx, by], axis=1)
-        nz = np.any(segs[:, :2] != segs[:, 2:], axis=1)
-        segs, row = segs[nz], row[nz]
-        swap = (segs[:, 0] > segs[:, 2]) | ((segs[:, 0] == segs[:, 2]) & (segs[:, 1] > segs[:, 3]))
-        segs = np.where(swap[:, None], segs[:, [2, 3, 0, 1]], segs)
-        keyed = np.unique(np.column_stack([row.astype(np.float64), segs]), axis=0) if len(segs) else np.zeros((0, 5))
-        row = keyed[:, 0].astype(np.int64)
-        m = np.bincount(row, weights=wkb.merc_piece_length(keyed[:, 1], keyed[:, 2], keyed[:, 3], keyed[:, 4]), minlength=n)
-        g = np.bincount(row, weights=wkb.geo_piece_length(keyed[:, 1], keyed[:, 2], keyed[:, 3], keyed[:, 4]), minlength=n)
+        row, segs = distinct_stretches(row, segs)
+        m = np.bincount(row, weights=wkb.merc_piece_length(*segs.T), minlength=n)
+        g = np.bincount(row, weights=wkb.geo_piece_length(*segs.T), minlength=n)
     else:
         first = ring_off[:-1][eg]
         ox, oy = xy[first, 0], xy[first, 1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geolens import schemas
 from geolens.operators import buffers as buf
-from geolens.operators.curation import curate_decoded, with_gid
+from geolens.operators.curation import curate_decoded, frequent_layer_values, with_gid
 from geolens.operators.geometry import decode_layer
 from geolens.operators.overlay import PAIR_KEYS, measure_pairs
 from geolens.operators.spatial_join import Grid, candidate_pairs, classify, point_hits
@@ -112,14 +112,14 @@ def curate_job(ws: Workspace, raws: Mapping[str, DataFrame], keys: Mapping[str,
     spatial join reads it back without decoding again; the layer tables hold
     the raw bytes. Returns the staged decoded rows of each layer.
     """
-    staged = ws.replace_table(with_gid(curate_decoded(raws, keys)), "curated_decoded")
+    frequent = ws.replace_table(frequent_layer_values(raws, keys), "frequent_tag_values")
+    staged = ws.replace_table(with_gid(curate_decoded(raws, keys, frequent=frequent)), "curated_decoded")
     out = {}
     for layer, table in LAYER_TABLES.items():
         if layer in keys:
             rows = staged.where(F.col("layer") == layer)
             ws.replace_table(rows.select(*CURATED_COLUMNS[1:]), table)
             out[layer] = rows
-    ws.replace_table(staged.select(*CURATED_COLUMNS), "curated_features")
     return out
 
 

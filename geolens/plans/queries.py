@@ -8,6 +8,7 @@ folders do so in the session's `Workspace`, under its checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,8 +234,9 @@ def geometry_decode(spark, base):
 def curate_layers(spark, base):
     ws = Workspace(spark)
     layers = list(schemas.LAYERS)
-    feats.curate_job(ws, _raws(spark, base, layers), _keys(spark, base))
-    return ws.table("curated_features")
+    curated = feats.curate_job(ws, _raws(spark, base, layers), _keys(spark, base))
+    rows = [features.select(*feats.CURATED_COLUMNS) for features in curated.values()]
+    return ws.replace_table(reduce(DataFrame.unionByName, rows), "curated_features")
 
 
 def row_id_assign(spark, base):
@@ -468,8 +470,8 @@ def sensor_context_clusters(spark, base):
 def sensor_features_stream(spark, base):
     ws = Workspace(spark)
     run = ws.folder("streams", "sensor_features", _tag(base))
-    sensors = streams.stream_table(spark, base, "sensors_main.parquet", schemas.SENSORS)
-    curated = {lyr: _curated(spark, base, lyr) for lyr in schemas.LAYERS}
+    sensors = streams.stream_table(spark, src.table_path(base, "sensors_main"), schemas.SENSORS)
+    curated = feats.curate_job(ws, _raws(spark, base, list(schemas.LAYERS)), _keys(spark, base))
     streams.sensor_features_stream(sensors, curated, f"{run}/log", f"{run}/checkpoint")
     return streams.current_sensor_features(spark, f"{run}/log")
 
@@ -477,6 +479,6 @@ def sensor_features_stream(spark, base):
 def tag_value_counts_stream(spark, base):
     ws = Workspace(spark)
     run = ws.folder("streams", "tag_value_counts", _tag(base))
-    raw = streams.stream_table(spark, base, "osm_points.parquet", schemas.RAW_POINTS)
+    raw = streams.stream_table(spark, src.table_path(base, "osm_points"), schemas.RAW_POINTS)
     streams.tag_value_counts_stream(raw, _keys(spark, base, ["point"])["point"], f"{run}/log", f"{run}/checkpoint")
     return streams.current_tag_counts(spark, f"{run}/log")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,11 @@ class Workspace:
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/catalog'")
 
-    def path(self, name: str) -> str:
+    def new_path(self, name: str) -> str:
+        """A folder for one write of the table; readers of earlier writes keep theirs."""
         if not _NAME.match(name):
             raise ValueError(f"bad table name {name!r}")
-        return f"{self.root}/tables/{name}"
+        return f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
 
     def folder(self, *names: str) -> str:
         for n in names:
@@ -56,21 +58,21 @@ class Workspace:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def _register(self, name: str) -> DataFrame:
+    def _write(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.new_path(name)
+        df.write.parquet(path)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}'")
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
         """Drop and re-create `name` from the rows of `df`, whatever its earlier schema."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self._register(name)
+        return self._write(df, name)
 
     def create_table(self, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty typed table unless it exists."""
         if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
-            return self._register(name)
+            return self._write(self.spark.createDataFrame([], schema), name)
         return self.table(name)
 
     def append_table(self, df: DataFrame, name: str) -> DataFrame:
@@ -79,9 +81,8 @@ class Workspace:
         missing = [f.name for f in target if f.name not in df.columns]
         if missing:
             raise ValueError(f"source lacks target columns {missing}")
-        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target]).write.mode("append").parquet(
-            self.path(name)
-        )
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target])
+        rows.write.insertInto(self.qualified(name))
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
 

@@ -22,14 +22,12 @@ from geolens.operators.curation import unpivot_tags
 from geolens.plans import features as feats
 
 
-def stream_table(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Files of one table under `folder`, read as a stream in name order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A Parquet table as a stream of its files; the table is one file or a folder of part files."""
+    # Only a pattern may name a single file, so the last character is given as one.
+    path = path.rstrip("/")
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool):
@@ -60,10 +58,12 @@ def sensor_features_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each layer joins it
         b = buf.buffers_for(batch, radii, "mercator")
         frames = [feats.layer_features(feats.layer_pairs(b, f, layer, "mercator"), layer) for layer, f in features.items()]
         delta = feats.union_features(frames)
         delta.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     return _run(new_rows.writeStream.foreachBatch(apply), checkpoint, available_now)
 

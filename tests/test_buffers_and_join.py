@@ -136,3 +136,25 @@ def test_point_90_ground_metres_east_is_inside_geodesic_only(spark):
     merc = feats.layer_pairs(buf.buffers(s, [100], "mercator"), f, "point", "mercator").count()
     geo = feats.layer_pairs(buf.buffers(s, [100], "geodesic"), f, "point", "geodesic").count()
     assert (merc, geo) == (0, 1)
+
+
+def multi_wkb(kind, xy):
+    """One line (kind 2) or one ring (kind 3) as a Multi* geometry."""
+    rings = struct.pack("<I", 1) if kind == 3 else b""
+    return struct.pack("<BIIBI", 1, kind + 3, 1, 1, kind) + rings + struct.pack("<I", len(xy)) + np.array(xy, "<f8").tobytes()
+
+
+def test_ground_lengths_and_areas(spark):
+    """A line through the centre measures 2 r, a polygon around the buffer the area of a 32-gon, at every radius."""
+    lon, lat, radii = -120.0, 37.0, [100, 500, 1000]
+    b = buf.buffers(sensors_df(spark, [(1, lon, lat)]), radii, "geodesic")
+    shapes = {
+        "line": (2, [(lon, lat - 0.1), (lon, lat + 0.1)], lambda r: 2 * r, 1e-6),
+        "polygon": (3, [(lon + x, lat + y) for x, y in ((-0.1, -0.1), (0.1, -0.1), (0.1, 0.1), (-0.1, 0.1), (-0.1, -0.1))], lambda r: 16 * r**2 * math.sin(math.pi / 16), 1e-5),
+    }
+    for layer, (kind, xy, want, tolerance) in shapes.items():
+        rows = [("1", "highway", "made up", bytearray(multi_wkb(kind, xy)))]
+        features = spark.createDataFrame(rows, "osm_id string, geo_feature string, feature_type string, wkb_geometry binary")
+        pairs = feats.layer_pairs(b, feats.feature_geometry(features, layer), layer, "geodesic")
+        got = {r.buffer_size: r.value for r in feats.layer_features(pairs, layer).collect()}
+        assert got == {r: pytest.approx(want(r), rel=tolerance) for r in radii}

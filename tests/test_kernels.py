@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from geolens.functions import geodesy, wkb
-from geolens.functions.overlay import lines_overlay, polygons_overlay
+from geolens.functions.overlay import distinct_stretches, lines_overlay, polygons_overlay
 from geolens.functions.projection import WGS84_A, np_merc_x, np_merc_y
 
 PT = pa.struct([("x", pa.float64()), ("y", pa.float64())])
@@ -187,3 +187,29 @@ def test_rings_may_meet_at_one_point():
     # The two holes also touch far from the corner, which cuts off the part between them.
     closed = np.array([[0, 0], [4, 2], [1, 4], [0, 0]], float)
     assert not wkb.polygon_is_valid([[shell, low, closed]])
+
+
+@pytest.mark.parametrize("slope", [0.0, 0.7, -3.0])
+def test_partly_retraced_stretch_counts_once(slope):
+    def at(t):
+        return (-120.0 + t, 36.0 + slope * t)
+
+    there_and_half_back = [at(0.0), at(0.003), at(0.0015), at(0.002)]
+    beside = [(-120.0, 36.1), (-119.9, 36.1)]
+    xy = np.array([[*a, *b] for line in (there_and_half_back, beside) for a, b in zip(line[:-1], line[1:])])
+    row = np.zeros(len(xy), np.int64)
+    # The same segments in another row stay apart.
+    row, segs = distinct_stretches(np.concatenate([row, row + 1]), np.concatenate([xy, xy]))
+    length = np.hypot(segs[:, 2] - segs[:, 0], segs[:, 3] - segs[:, 1])
+    want = 0.003 * np.hypot(1, slope) + 0.1
+    assert np.bincount(row, weights=length) == pytest.approx([want, want], rel=1e-9)
+
+
+def test_overlapping_stretches_join_into_their_union():
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        ends = draw.integers(0, 40, (12, 2))
+        segs = np.column_stack([ends[:, 0], np.zeros(12), ends[:, 1], np.zeros(12)]).astype(float)
+        covered = {x for a, b in ends for x in range(min(a, b), max(a, b))}
+        _, kept = distinct_stretches(np.zeros(12, np.int64), segs)
+        assert (kept[:, 2] - kept[:, 0]).sum() == pytest.approx(len(covered))

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from geolens import schemas
 from geolens.plans import oracles, queries
 
 TABLES = ["osm_points", "osm_lines", "osm_multipolygons", "sensors_main", "sensors_extra", "layer_tag_keys"]
@@ -141,3 +142,30 @@ def test_building_a_curation_runs_no_job(spark, data_dir):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     spark.sparkContext.setJobGroup("", "")
     assert not jobs and rows.columns
+
+
+def test_written_tag_values_keep_geometry_out_of_shuffles(spark, data_dir, tmp_path):
+    from geolens.operators.curation import curate_decoded, frequent_layer_values
+
+    base = f"{data_dir}/sf0.01"
+    raws, keys = queries._raws(spark, base, ["point"]), {"point": queries._keys(spark, base)["point"]}
+    frequent_layer_values(raws, keys).write.parquet(str(tmp_path / "values"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        rows = curate_decoded(raws, keys, frequent=spark.read.parquet(str(tmp_path / "values")))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert rows.count() == curate_decoded(raws, keys).count()
+
+
+def test_clusters_hold_every_sensor_and_tell_categories_apart(spark):
+    from geolens.plans.clusters import cluster_sensors
+
+    # Made-up sensors: each sees one of three categories, with equal values.
+    rows = [(i, "point", "highway", f"kind {i % 3}", 100, 5.0) for i in range(30)]
+    got = cluster_sensors(spark.createDataFrame(rows, schemas.RESULT), k=3).collect()
+    assert len(got) == 30 and all(r.distance == pytest.approx(0, abs=1e-9) for r in got)
+    assert len({(r.sensor_id % 3, r.cluster) for r in got}) == len({r.cluster for r in got}) == 3

@@ -10,6 +10,7 @@ from geolens import schemas
 from geolens.plans import queries
 from geolens.sources import files
 from geolens.sources import tables as src
+from geolens.sources.workspace import Workspace
 from geolens.streaming import jobs as streams
 
 
@@ -36,11 +37,11 @@ def test_sensor_stream_restart_gives_the_batch_result(spark, data_dir, tmp_path)
     # First run sees half of the files, then stops; the restart sees the rest.
     for name in staged[:2]:
         os.link(name, inbox / os.path.basename(name))
-    s = streams.stream_table(spark, str(inbox), "*.parquet", schemas.SENSORS)
+    s = streams.stream_table(spark, str(inbox), schemas.SENSORS)
     streams.sensor_features_stream(s, curated, log, ckpt)
     for name in staged[2:]:
         os.link(name, inbox / os.path.basename(name))
-    s = streams.stream_table(spark, str(inbox), "*.parquet", schemas.SENSORS)
+    s = streams.stream_table(spark, str(inbox), schemas.SENSORS)
     streams.sensor_features_stream(s, curated, log, ckpt)
     got = streams.current_sensor_features(spark, log).toPandas()
     want = queries._flagship(spark, base).toPandas()
@@ -59,13 +60,29 @@ def test_tag_count_stream_restart(spark, data_dir, tmp_path):
     for batch in (staged[:1], staged[1:]):
         for name in batch:
             os.link(name, inbox / os.path.basename(name))
-        raw = streams.stream_table(spark, str(inbox), "*.parquet", schemas.RAW_POINTS)
+        raw = streams.stream_table(spark, str(inbox), schemas.RAW_POINTS)
         streams.tag_value_counts_stream(raw, ["highway"], log, ckpt)
     got = {(r.feature_type, r.n_rows) for r in streams.current_tag_counts(spark, log).collect()}
     want = {(r.feature_type, r.n_rows) for r in queries.tag_value_counts(spark, base).where("layer = 'point'").collect()}
     assert got == want
 
 
+def test_stream_reads_a_single_file(spark, data_dir, tmp_path):
+    path = f"{data_dir}/sf0.001/osm_points.parquet"
+    raw = streams.stream_table(spark, path, schemas.RAW_POINTS)
+    streams.tag_value_counts_stream(raw, ["highway"], str(tmp_path / "log"), str(tmp_path / "ckpt"))
+    total = streams.current_tag_counts(spark, str(tmp_path / "log")).agg(F.sum("n_rows")).first()[0]
+    assert total == spark.read.parquet(path).where("highway IS NOT NULL").count()
+
+
+def test_replaced_table_leaves_earlier_readers_alone(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path), database="replaced")
+    first = ws.replace_table(spark.range(3), "numbers")
+    second = ws.replace_table(spark.range(5), "numbers")
+    assert ws.append_table(spark.range(2), "numbers").count() == 7
+    assert (first.count(), second.select("id").distinct().count()) == (3, 5)
+
+
 def test_csv_sink_round_trip_with_awkward_text(spark, tmp_path):
     # Made-up category names with commas, quotes and a line break.
     rows = [(1, "point", "highway", 'a,"b"', 100, 2), (2, "point", "highway", "line\nbreak", 500, 3), (3, "point", "highway", None, 1000, 1), (4, "point", "highway", "", 1000, 1), (5, "point", "highway", " padded  ", 1000, 1)]
