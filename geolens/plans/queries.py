@@ -461,7 +461,8 @@ def mercator_geodesic_ratio(spark, base):
 def sensor_context_clusters(spark, base):
     from geolens.plans.clusters import cluster_sensors
 
-    return cluster_sensors(_flagship(spark, base))
+    # Fitting reads the result several times.
+    return cluster_sensors(Workspace(spark).replace_table(_flagship(spark, base), "context_features"))
 
 
 # ---------------------------------------------------------------- streams
