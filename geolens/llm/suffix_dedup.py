@@ -40,12 +40,14 @@ LENGTH = 50
 #: Bytes of the strings that can be a passage's minimiser.
 GRAM = 16
 #: Bytes of text per part; its fragments take about four times as much.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 #: Documents sampled to find strings that many documents share, and the share from which a string counts as one.
 SAMPLE_DOCUMENTS = 4000
 COMMON_SHARE = 0.01
 _SLOTS = 1 << 22
+#: Passages whose minimisers are found at once, so that the hashes stay in the processor's cache.
+_BLOCK = 1 << 15
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -76,19 +78,26 @@ def keys_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return gram_hashes(grams.ravel())[::GRAM] if len(at) else np.zeros(0, np.uint64)
 
 
+def minimisers(data: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    """For each passage the least hash of its strings; the lowest six bits tell where that string stands, modulo 64."""
+    out = np.empty(len(data) - LENGTH + 1, np.uint64)
+    for i in range(0, len(out), _BLOCK):
+        least, wide = ordered_grams(data[i : i + _BLOCK + LENGTH - 1], common), 1
+        least &= ~np.uint64(63)  # no window is wider than 64 places
+        least |= np.arange(len(least), dtype=np.uint64) & np.uint64(63)
+        while wide < LENGTH - GRAM + 1:
+            step = min(wide, LENGTH - GRAM + 1 - wide)
+            least = np.minimum(least[:-step], least[step:])
+            wide += step
+        out[i : i + _BLOCK] = least
+    return out
+
+
 def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Start, length, minimiser and its place for each run of neighbouring passages with the same minimiser in one text."""
     if len(data) < LENGTH:
         return (*[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    least, wide = ordered_grams(data, common), 1
-    # The lowest bits tell where a hash stands; no window is wider than 64 places.
-    least &= ~np.uint64(63)
-    least |= np.arange(len(least), dtype=np.uint64) & np.uint64(63)
-    while wide < LENGTH - GRAM + 1:
-        step = min(wide, LENGTH - GRAM + 1 - wide)
-        np.minimum(least[:-step], least[step:], out=least[:-step])
-        wide += step
-    least = least[: len(data) - LENGTH + 1]
+    least = minimisers(data, common)
     place = (least & np.uint64(63)).astype(np.int8)
     least >>= np.uint64(6)
     change = np.zeros(len(least) + 1, np.int32)  # counts windows that leave their text
@@ -107,15 +116,17 @@ def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None)
 
 def _packed(press: zstandard.ZstdCompressor, texts: np.ndarray, *numbers: np.ndarray) -> bytes:
     """Columns of integers and the fragments' text as one compressed value."""
-    columns = [np.diff(x.astype("<i8"), prepend=0).tobytes() for x in numbers]
+    # Bytes of equal weight stand together, as they compress best.
+    columns = [np.ascontiguousarray(x, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for x in numbers]
     return press.compress(b"".join([np.int64(len(numbers[0])).tobytes(), *columns, texts.tobytes()]))
 
 
 def _unpacked(press: zstandard.ZstdDecompressor, blob: bytes, numbers: int) -> tuple[np.ndarray, ...]:
     data = press.decompress(blob)
     n = int(np.frombuffer(data, "<i8", 1)[0])
-    columns = np.frombuffer(data, "<i8", n * numbers, 8).reshape(numbers, n)
-    return np.frombuffer(data, np.uint8, offset=8 + 8 * n * numbers), *np.cumsum(columns, axis=1)
+    columns = np.frombuffer(data, np.uint8, 8 * n * numbers, 8).reshape(numbers, 8, n).transpose(0, 2, 1)
+    columns = np.ascontiguousarray(columns).view("<i8").reshape(numbers, n)
+    return np.frombuffer(data, np.uint8, offset=8 + 8 * n * numbers), *columns
 
 
 def gathered(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -205,7 +216,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(common_strings(docs, rows))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1)
+        press = zstandard.ZstdCompressor(level=2)
         for batch in batches:
             texts, ids = as_text(batch.column(1)), batch.column(0).to_numpy()
             for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
@@ -213,11 +224,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 start, length, key, place = fragments(data, offsets, shared.value)
                 part = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24)).astype(np.int64) % parts
                 order = np.argsort(part, kind="stable")
-                start, length, part = start[order], length[order], part[order]
+                start, length, part, place = start[order], length[order], part[order], place[order]
                 doc = np.searchsorted(offsets, start, side="right") - 1
                 text, ends = gathered(data, start, length), np.concatenate([[0], np.cumsum(length)])
+                numbers = length, start - offsets[doc], ids[i + doc], place
                 bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-                blobs = [_packed(press, text[ends[a] : ends[b]], length[a:b], (start - offsets[doc])[a:b], ids[i + doc[a:b]], place[order][a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                blobs = [_packed(press, text[ends[a] : ends[b]], *(x[a:b] for x in numbers)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), pa.array(blobs, pa.binary())], names=["part", "blob"])
             pa.default_memory_pool().release_unused()
 
