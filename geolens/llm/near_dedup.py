@@ -7,9 +7,9 @@ register with the probability of their probability Jaccard similarity. A text st
 soon as no later arrival can win a register.
 
 Registers are grouped into bands, and texts that agree in a band share a bucket. In
-each bucket every text is compared with one leader, so the number of comparisons grows
-with the number of texts, not with its square. Buckets whose texts are not yet in one
-class get other leaders in further rounds, until a round finds no more links. A link
+each bucket every text is compared with the one of the least id, which settles most
+buckets. In the others, `remaining_links` finds every link between classes that is
+left, and compares only texts that share what is rare in their bucket. A link
 needs a Jaccard similarity of the shingle sets of at least the threshold. Classes are
 the connected components of the links. Exact copies count as one text throughout.
 
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructType
 
 from geolens.llm.arrow_text import as_text, slices, text_bytes
 from geolens.llm.components import component_labels
@@ -36,6 +36,8 @@ THRESHOLD = 0.8
 BANDS = 20
 BAND_REGISTERS = 5
 SLICE_BYTES = 2 << 20
+#: Texts from which the centre of a large bucket is made; smaller buckets use an eighth of theirs.
+CENTRE_TEXTS = 32
 
 
 def prob_min_hash(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -104,6 +106,88 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+@F.arrow_udf(StructType().add("shingles", BinaryType()).add("counts", BinaryType()))
+def profile(samples: pa.Array) -> pa.Array:
+    """The shingles of some sets, and in how many of the sets each occurs: as a share of 250, so that over 125 is a majority."""
+    out = []
+    for sets in samples:
+        found, n = np.unique(np.frombuffer(b"".join(x.as_py() for x in sets.values), "<u4"), return_counts=True)
+        out.append((found.tobytes(), (250 * n // len(sets.values)).astype(np.uint8).tobytes()))
+    return pa.StructArray.from_arrays([pa.array([x[k] for x in out], pa.binary()) for k in (0, 1)], ["shingles", "counts"])
+
+
+@F.arrow_udf(StructType().add("size", IntegerType()).add("differences", ArrayType(IntegerType())))
+def from_centre(sets: pa.Array, shingles: pa.Array, counts: pa.Array) -> pa.Array:
+    """Size of each set, and the shingles that only the set or only its bucket's centre has, rare ones first."""
+    sizes, out = [], []
+    for own, known, count in zip(sets, shingles, counts, strict=True):
+        own = np.frombuffer(own.as_buffer(), "<u4")
+        known, count = (np.frombuffer(x.as_buffer() if x.is_valid else b"", t) for x, t in ((known, "<u4"), (count, np.uint8)))
+        apart = np.setxor1d(own, known[count > 125])
+        at = np.minimum(np.searchsorted(known, apart), max(0, len(known) - 1))
+        often = np.where(known[at] == apart, count[at], 0) if len(known) else np.zeros(len(apart), np.uint8)
+        sizes.append(len(np.unique(own)))
+        out.append(apart[np.lexsort((apart, often))].view("<i4"))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(out, pa.list_(pa.int32()))], ["size", "differences"])
+
+
+def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Columns a, b and similarity for pairs of texts."""
+    one, two = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity"))
+
+
+def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, tried: DataFrame, threshold: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """All links that are left between classes with texts in one bucket: those yet to be joined, and the labels after the others.
+
+    Two sets x and y are similar if they differ in at most r * (|x| + |y|) shingles, with
+    r = (1 - threshold) / (1 + threshold). Each bucket has a centre, the shingles that
+    most of a sample of its texts hold. Let the excess of x be the number of its
+    differences from the centre less r * |x|. Then x and y are similar only if they share
+    at least half the sum of their excesses in differences, and surely if that sum is not
+    positive. So the text nearest to the centre is linked to all with which its sum is not
+    positive, and any other link shares one of the rarest differences of both texts. This
+    holds for every centre; a good one only leaves fewer pairs to compare.
+    """
+    r = (1 - threshold) / (1 + threshold)
+    placed = buckets.join(labels, buckets["text_id"] == labels["node"]).select("bucket", "text_id", "label")
+    # The only pair of a bucket of two has been compared, and buckets of the same texts count once.
+    state = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_id")).alias("texts"))
+    state = state.where("low < high AND n > 2").groupBy("n", "texts").agg(F.min("bucket").alias("bucket"))
+    members = scratch.written(placed.join(state.select("bucket", "n"), "bucket").select("bucket", "text_id", "n"), "open")
+    own = sets.select(F.col("doc_id").alias("text_id"), "shingles")
+
+    sample = members.where(F.pmod(F.xxhash64("bucket", "text_id"), F.greatest("n", F.lit(8 * CENTRE_TEXTS))) < CENTRE_TEXTS)
+    centres = sample.join(own, "text_id").groupBy("bucket").agg(F.collect_list("shingles").alias("sample"))
+    centres = scratch.written(centres.select("bucket", profile("sample").alias("centre")), "centres")
+    apart = members.join(own, "text_id").join(centres, "bucket", "left")
+    apart = apart.select("bucket", "text_id", from_centre("shingles", "centre.shingles", "centre.counts").alias("_apart")).select("bucket", "text_id", "_apart.*")
+    apart = scratch.written(apart.withColumn("excess", F.size("differences") - r * F.col("size")), "differences")
+
+    nearest = apart.groupBy("bucket").agg(F.min(F.struct("excess", "text_id")).alias("nearest"))
+    apart = apart.join(nearest, "bucket").withColumn("sum", F.col("excess") + F.col("nearest.excess"))
+    sure = apart.where("sum <= 1e-6 AND text_id != nearest.text_id")
+    links = scratch.written(sure.select(F.least("text_id", "nearest.text_id").alias("a"), F.greatest("text_id", "nearest.text_id").alias("b")).distinct(), "sure")
+    labels = component_labels(links, labels, scratch)
+
+    classes = apart.join(labels, apart["text_id"] == labels["node"]).groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    apart = apart.join(classes.where("low < high").select("bucket"), "bucket")
+    # Texts linked to the nearest one can only gain links to texts whose excess is above the negative of its own.
+    least = F.when(F.col("sum") > 1e-6, F.col("sum")).otherwise(F.col("excess") - F.col("nearest.excess")) / 2
+    reach = F.size("differences") + 1 - F.greatest(F.lit(1), F.ceil(least - 1e-6))
+    rare = apart.where(reach > 0).select("bucket", "text_id", "size", F.explode(F.slice("differences", F.lit(1), reach.cast("int"))).alias("shingle"))
+    rare = rare.join(labels, rare["text_id"] == labels["node"]).select(F.xxhash64("bucket", "shingle").alias("key"), "text_id", "size", "label")
+    rare = scratch.written(rare, "rare")
+    shared = rare.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    rare = scratch.written(rare.join(shared, "key"), "shared")
+    one, two = (rare.select("key", *[F.col(c).alias(f"{c}_{n}") for c in ("text_id", "size", "label")]) for n in "ab")
+    near = (F.col("text_id_a") < F.col("text_id_b")) & (F.col("label_a") != F.col("label_b"))
+    near &= F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-6
+    pairs = one.join(two, "key").where(near).select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b")).distinct()
+    compared = scratch.written(similarities(pairs.join(tried, ["a", "b"], "left_anti"), sets), "compared")
+    return compared.where(F.col("similarity") >= threshold), labels
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: doc_id and class_id, the least doc_id of its class."""
     with Scratch(docs.sparkSession) as scratch:
@@ -117,27 +201,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         sets = scratch.written(sketches.select("doc_id", "shingles").join(suspects, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "suspects")
 
         labels = scratch.written(suspects.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("label")), "labels")
-        links = tried = None
-        turn = 0
-        while True:
-            # Buckets that still hold several classes, each with the text that leads this round.
-            placed = buckets.join(labels, buckets["text_id"] == labels["node"]).select("bucket", "text_id", "label")
-            order = F.col("text_id") if turn == 0 else F.xxhash64("bucket", "text_id", F.lit(turn))
-            leaders = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(F.struct(order.alias("o"), "text_id", "label")).alias("lead"))
-            leaders = leaders.where("low < high").select("bucket", F.col("lead.text_id").alias("leader"), F.col("lead.label").alias("class"))
-            met = placed.join(leaders, "bucket").where(F.col("label") != F.col("class"))
-            pairs = met.select(F.least("leader", "text_id").alias("a"), F.greatest("leader", "text_id").alias("b")).distinct()
-            if tried is not None:
-                pairs = pairs.join(tried, ["a", "b"], "left_anti")
-            one, two = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
-            compared = scratch.written(pairs.join(one, "a").join(two, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity")), "compared")
-            found = compared.where(F.col("similarity") >= threshold).select("a", "b")
-            tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-            links = found if links is None else links.union(found)
-            if found.isEmpty():
-                break
-            labels = component_labels(links, labels, scratch)
-            turn += 1
+        leaders = buckets.groupBy("bucket").agg(F.min("text_id").alias("a"))
+        pairs = buckets.join(leaders, "bucket").where("a < text_id").select("a", F.col("text_id").alias("b")).distinct()
+        tried = scratch.written(similarities(pairs, sets), "compared")
+        labels = component_labels(tried.where(F.col("similarity") >= threshold), labels, scratch)
+        found, labels = remaining_links(buckets, labels, sets, tried, threshold, scratch)
+        labels = component_labels(found, labels, scratch)
 
         classes = copies.select("digest", "text_id").join(labels, F.col("text_id") == F.col("node"), "left")
         classes = classes.select("digest", F.coalesce("label", "text_id").alias("class_id"))

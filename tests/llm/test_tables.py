@@ -48,6 +48,42 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def classes_of(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()}
+
+
+def edited(draw, words, places):
+    """The words with new ones at so many random places, far enough apart to change five shingles each."""
+    copy = words[:]
+    for k in draw.sample(range(len(words) // 6), places):
+        copy[6 * k + 3] = f"e{draw.randrange(10**9)}"
+    return copy
+
+
+def test_all_edited_copies_find_an_original_in_mid_order(spark):
+    draw = random.Random(5)
+    original = prose(draw, 304)
+    texts = [" ".join(edited(draw, original, 6)) for _ in range(300)]
+    texts[150] = " ".join(original)
+    assert set(classes_of(spark, texts).values()) == {0}
+
+
+def test_similar_pages_of_one_template_are_found(spark):
+    draw = random.Random(6)
+    template, texts = prose(draw, 260), []
+    for _ in range(240):
+        page = template + prose(draw, 40)
+        texts.append(" ".join(page))
+    for k in range(0, 240, 10):  # a copy with other edits, some way behind
+        texts.append(" ".join(edited(draw, texts[k].split(), 6)))
+    sets = [shingles(t) for t in texts]
+    similar = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert similar == [(k, 240 + k // 10) for k in range(0, 240, 10)]
+    got = classes_of(spark, texts)
+    assert [(got[b], b) for _, b in similar] == similar and len(set(got.values())) == 240
+
+
 def test_contained_items_equal_brute_force(spark):
     draw = random.Random(2)
     items = [" ".join(prose(draw, n)) for n in (5, 9, 30, 61, 200)] + [None, "three words only"]
