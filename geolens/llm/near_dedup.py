@@ -1,10 +1,10 @@
 """Near-duplicate documents by ProbMinHash, banding and verification.
 
-Every text is a set of five-word shingles, weighted by how often each occurs. Each
-shingle sends arrivals of a Poisson process, at a rate equal to its weight, to random
-registers, and a register keeps the shingle that arrived first. Two texts agree in a
-register with the probability of their probability Jaccard similarity. A text stops as
-soon as no later arrival can win a register.
+Every text is a set of five-word shingles. Each shingle sends arrivals of a Poisson
+process, at a rate equal to its weight, to random registers, and a register keeps the
+shingle that arrived first. All weights are one, however often a shingle occurs, so two
+texts agree in a register with the probability of the Jaccard similarity of their sets,
+by which links are judged too. A text stops as soon as no later arrival can win a register.
 
 Registers are grouped into bands, and texts that agree in a band share a bucket. In
 each bucket every text is compared with the one of the least id, which settles most
@@ -78,8 +78,8 @@ def sketched(docs: DataFrame) -> DataFrame:
             bands: list[np.ndarray] = []
             sets: list[bytes] = []
             for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
-                rows, shingles, counts = shingle_counts(texts.slice(i, j - i))
-                keys = band_keys(prob_min_hash(rows, shingles, counts, j - i, BANDS * BAND_REGISTERS), BANDS)
+                rows, shingles, _ = shingle_counts(texts.slice(i, j - i))
+                keys = band_keys(prob_min_hash(rows, shingles, np.ones(len(rows)), j - i, BANDS * BAND_REGISTERS), BANDS)
                 ends = np.searchsorted(rows, np.arange(j - i + 1))
                 short = (shingles >> np.uint64(12)).astype("<u4")
                 for k in range(j - i):

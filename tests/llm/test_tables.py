@@ -84,6 +84,13 @@ def test_similar_pages_of_one_template_are_found(spark):
     assert [(got[b], b) for _, b in similar] == similar and len(set(got.values())) == 240
 
 
+def test_copies_with_a_line_repeated_often_are_found(spark):
+    draw = random.Random(7)
+    texts = [" ".join(prose(draw, 300)) for _ in range(10)]
+    texts += [" ".join([text, *[" ".join(prose(draw, 12))] * 60]) for text in texts]
+    assert classes_of(spark, texts) == {k: k % 10 for k in range(20)}
+
+
 def test_contained_items_equal_brute_force(spark):
     draw = random.Random(2)
     items = [" ".join(prose(draw, n)) for n in (5, 9, 30, 61, 200)] + [None, "three words only"]
