@@ -3,8 +3,8 @@
 A text fails the base rules if it has under ten words, or if more than a fifth of
 its words lie in five-word windows that occur at least twice in it. The others are
 compressed with zstandard, whole and in fixed chunks. Repetitive text compresses
-too well and random text hardly at all, so every ratio must lie in the band for the
-number of bytes compressed.
+too well and random text hardly at all, so the ratio of the whole, and those of at least
+four fifths of the chunks, must lie in the band for the number of bytes compressed.
 
 A null text counts as empty and fails. Rows keep their order, and a column that has
 the name of a new one is replaced.
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from geolens.llm.arrow_text import SPACE, as_text, slices, sums, text_bytes
 
 #: Bytes of text from which a band holds, and its least and greatest ratio of plain to compressed size (level 3).
-#: Short texts hardly compress, and longer ones compress better.
-BANDS = ((0, 0.0, 1.8), (256, 1.1, 1.8), (512, 1.2, 2.0), (1024, 1.3, 2.15), (2048, 1.4, 2.3), (4096, 1.5, 2.4), (8192, 1.5, 2.55), (32768, 1.5, 2.7))
+#: Short texts hardly compress, and longer ones compress better. The greatest ratios leave room for about 99 of 100
+#: stretches of manuals and licences in ten languages, in Latin, Cyrillic, Chinese, Japanese and Korean script.
+BANDS = ((0, 0.0, 2.05), (256, 1.1, 2.3), (512, 1.2, 2.6), (1024, 1.3, 3.0), (2048, 1.4, 3.45), (4096, 1.5, 3.8), (8192, 1.5, 4.6), (32768, 1.5, 6.7), (131072, 1.5, 8.4), (524288, 1.5, 8.5))
 CHUNK = 4096
 WINDOW = 5
 SLICE_BYTES = 2 << 20
@@ -81,7 +82,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ratios(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text its ratio, and the least and greatest of its chunks; whether all lie in their bands."""
+    """For each text its ratio, and the least and greatest of its chunks; whether the whole and four fifths of the chunks lie in their bands."""
     press = zstandard.ZstdCompressor(level=3)
     floors, low, high = (np.array(x) for x in zip(*BANDS, strict=True))
 
@@ -96,7 +97,7 @@ def _ratios(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         whole = ratio(view[i:j])
         chunks = [ratio(view[k : min(k + CHUNK, j)]) for k in range(i, j, CHUNK)] if j - i > CHUNK else [whole]
         out[row] = whole[0], min(chunks)[0], max(chunks)[0]
-        good[row] = whole[1] and all(x[1] for x in chunks)
+        good[row] = whole[1] and 5 * sum(x[1] for x in chunks) >= 4 * len(chunks)
     return out, good
 
 

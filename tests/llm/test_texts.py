@@ -1,4 +1,4 @@
-"""Operators on single texts, against plain per-text versions. All texts are made up for the tests."""
+"""Operators on single texts, against plain per-text versions. Texts are made up for the tests unless a test says otherwise."""
 
 import collections
 import hashlib
@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -71,6 +72,12 @@ def test_compression_bands_reject_junk_and_keep_prose(spark):
     assert got[0] == (False, True) and got[1] == (False, False) and got[2] == (False, False)
 
 
+def test_long_real_prose_is_kept(spark):
+    """Chapters of Python's manual."""
+    texts = [topics[k] for k in ("compound", "debugger", "formatstrings", "specialnames")]
+    assert all(r.kept for r in with_quality(frame(spark, texts)).collect())
+
+
 def test_suffix_order_of_random_strings():
     draw = random.Random(3)
     for _ in range(300):
