@@ -14,7 +14,9 @@ equal passages keeps its copy.
 Parts have a fixed average size, so their number grows with the corpus. Strings that
 very many documents share would fill single parts. They are found in a sample and
 become minimisers only where a passage has no other string, so the passages around
-them spread over all parts; the sample affects balance, never the result.
+them spread over all parts; the sample affects balance, never the result. Of equal
+fragments in one slice of the input, only those of the least document travel: the others
+are cut as a whole. So a part gets a fragment once per slice, however many documents share it.
 
 Null texts count as empty, and texts shorter than a passage are kept whole. Ids name
 documents: rows that share an id must share their text. Rows without an id are kept
@@ -135,6 +137,23 @@ def gathered(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndar
     return ranges.flatten().to_numpy()
 
 
+def held_whole(data: np.ndarray, start: np.ndarray, length: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id has the same fragment among those given."""
+    order = np.argsort(key)
+    equal = key[order][1:] == key[order][:-1]
+    several = np.zeros(len(key), bool)
+    several[order[1:][equal]] = several[order[:-1][equal]] = True
+    held, some = np.zeros(len(key), bool), np.flatnonzero(several)
+    if len(some):
+        ends, own = np.concatenate([[0], np.cumsum(length[some])]), gathered(data, start[some], length[some])
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(own)]).dictionary_encode()
+        code = coded.indices.to_numpy()
+        least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+        np.minimum.at(least, code, doc[some])
+        held[some] = doc[some] > least[code]
+    return held
+
+
 def repeats(texts: np.ndarray, length: np.ndarray, start: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of runs of passages that a smaller document holds, from the fragments of one part."""
     none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -222,6 +241,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
                 data, offsets = text_bytes(texts.slice(i, j - i))
                 start, length, key, place = fragments(data, offsets, shared.value)
+                doc = np.searchsorted(offsets, start, side="right") - 1
+                # What an earlier document of the slice holds whole is cut for sure and need not travel.
+                held = held_whole(data, start, length, key, ids[i + doc])
+                if held.any():
+                    begin, end, own = start[held], (start + length)[held], doc[held]
+                    first = np.flatnonzero(np.concatenate([[True], (begin[1:] > end[:-1]) | (own[1:] != own[:-1])]))
+                    begin, end, own = begin[first], end[np.append(first[1:], len(end)) - 1], own[first]
+                    known = _packed(press, data[:0], ids[i + own], begin - offsets[own], end - offsets[own])
+                    yield pa.RecordBatch.from_arrays([pa.array([-1 - int(ids[i]) % parts]), pa.array([known], pa.binary())], names=["part", "blob"])
+                    start, length, key, place = start[~held], length[~held], key[~held], place[~held]
                 part = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24)).astype(np.int64) % parts
                 order = np.argsort(part, kind="stable")
                 start, length, part, place = start[order], length[order], part[order], place[order]
@@ -236,7 +265,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
-        for _, blobs in groupby(rows, key=lambda r: r[0]):
+        for part, blobs in groupby(rows, key=lambda r: r[0]):
+            if part < 0:  # ranges that are known already
+                for _, blob in blobs:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in _unpacked(press, blob.as_buffer(), 3)[1:]], names=["doc_id", "start", "end"])
+                continue
             texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(press, blob.as_buffer(), 4) for _, blob in blobs), strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *numbers)], names=["doc_id", "start", "end"])
             pa.default_memory_pool().release_unused()

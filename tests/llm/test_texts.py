@@ -113,6 +113,18 @@ def test_repeated_passages(spark, monkeypatch):
     assert with_kept_bytes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_a_shared_passage_travels_once_per_slice():
+    draw = random.Random(8)
+    shared = "".join(draw.choices("abcdefgh ", k=300))
+    texts = ["".join(draw.choices("ijklmnop ", k=100)) + shared for _ in range(500)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.arange(501) * 400
+    start, length, key, _ = suffix_dedup.fragments(data, offsets, None)
+    doc = 1000 - np.searchsorted(offsets, start, side="right")
+    held = suffix_dedup.held_whole(data, start, length, key, doc)
+    inside = (start % 400 >= 100) & (start % 400 < 300)
+    assert (doc[inside & ~held] == doc.min()).mean() > 0.5 and not held[doc == doc.min()].any()
+
+
 def test_packing_round_trip(spark):
     texts = odd_texts(60)
     rows = pack_documents(frame(spark, texts), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=64).collect()
