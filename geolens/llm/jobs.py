@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from geolens.llm.chat_format import conversation_digests, format_conversations
 from geolens.llm.decontaminate import contained_items
+from geolens.llm.fill_in_middle import restored, with_middle_last
 from geolens.llm.html_wrappers import with_main_text
 from geolens.llm.near_dedup import near_duplicate_classes
 from geolens.llm.packing import pack_documents
+from geolens.llm.periodic_runs import with_periodic_runs
 from geolens.llm.quality import with_quality
 from geolens.llm.sharding import with_shards
+from geolens.llm.shingle_join import linked_components
 from geolens.llm.suffix_dedup import with_kept_bytes
 from geolens.llm.token_counts import with_token_counts
 from geolens.llm.url_filters import with_url_verdicts
@@ -90,3 +93,32 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     docs = with_kept_bytes(table(spark, base, "documents").select("doc_id", "text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The fill-in-the-middle form of each document, as digests of it and of the text rebuilt from it."""
+    docs = with_middle_last(table(spark, base, "documents").select("doc_id", "text"))
+    digests = [F.sha2(x, 256).alias(name) for name, x in (("output_sha256", F.col("output")), ("restored_sha256", restored(F.col("output"), F.col("form"))))]
+    return docs.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_periods(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = with_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.start")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.period")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def shingle_components(spark: SparkSession, base: str) -> DataFrame:
+    """The component of documents with nearly the same shingles that each document belongs to."""
+    return linked_components(table(spark, base, "documents"))
