@@ -112,7 +112,7 @@ def index_keys(shingles: np.ndarray, often: np.ndarray, threshold: float) -> np.
 
 def parities(shingles: np.ndarray) -> np.ndarray:
     """Bits that tell whether an odd number of shingles fall on them: about one bit for each shingle, 512 at least."""
-    width = max(512, 1 << len(shingles).bit_length() - 1)
+    width = 1 << max(9, len(shingles).bit_length() - 1)
     odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & width - 1, minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
