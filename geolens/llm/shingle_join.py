@@ -190,10 +190,11 @@ def linked_components(docs: DataFrame, threshold: float = THRESHOLD, words: int
         sets = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in ("size", "bits", "keys")])
         sets = scratch.written(sets, "sets")
 
-        index = sets.select("id", F.size("keys").alias("of"), F.explode("keys").alias("key"))
+        # Dealt out by key once, for counting the sets of each key and for picking the shared keys.
+        index = sets.select("id", F.explode("keys").alias("key")).repartition("key")
         shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
         index = scratch.written(index.join(shared, "key"), "index")
-        rank = index.groupBy("id").agg((F.count("*") / F.max("of")).alias("rank"))
+        rank = index.groupBy("id").agg(F.count("*").alias("n")).join(sets, "id").select("id", (F.col("n") / F.size("keys")).alias("rank"))
         leaders = index.join(rank, "id").groupBy("key").agg(F.max_by("id", F.struct("rank", -F.col("id"))).alias("leader"))
         leaders = scratch.written(leaders, "leaders")
 
@@ -211,6 +212,7 @@ def linked_components(docs: DataFrame, threshold: float = THRESHOLD, words: int
         apart = placed.join(first, "key").withColumn("other", F.col("label") != F.col("first"))
         mixed_keys = apart.where("other").select("key").distinct()
         apart = scratch.written(apart.join(mixed_keys, "key").join(known, "id"), "apart")
+        apart = apart.repartition("key")
         one, two = (apart.select("key", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "label", "other", "size", "bits")]) for n in "ab")
         # Of two components, one at least is not the leader's.
         rest = one.where("other_a").join(two, "key").where((F.col("label_a") != F.col("label_b")) & (~F.col("other_b") | (F.col("id_a") < F.col("id_b"))) & near)
