@@ -156,14 +156,8 @@ def _batch_measures(layer, xy, ring_off, part_off, geom_off, present):
     return pa.array(m, pa.float64(), mask=mask), pa.array(g, pa.float64(), mask=mask)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out over the session's cores when the input has fewer files than that.
-
-    Decoding is bound by CPU, so a one-file input would otherwise run in a single task.
-    The number of files comes from the plan; no job runs for it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+#: Session setting: the number of tasks that decode a layer. Without it, tasks follow the splits of the input.
+DECODE_TASKS = "geolens.decode.tasks"
 
 
 def decode_layer(df: DataFrame, layer: str, wkb_col: str = "wkb_geometry", keep: Sequence[str] | None = None) -> DataFrame:
@@ -172,6 +166,9 @@ def decode_layer(df: DataFrame, layer: str, wkb_col: str = "wkb_geometry", keep:
     `keep` lists the columns passed through (default: all input columns). Null WKB
     gives null parts, bounds, error and validity; bytes that are not complete WKB
     of the layer's Multi type give null parts and bounds and an error text.
+
+    Rows are decoded where they are read. Decoding is bound by CPU, so for tables of few
+    large splits a session can ask for more tasks (`DECODE_TASKS`), which deals rows out.
     """
     if layer not in wkb.WKB_CODE_OF_KIND:
         raise ValueError(f"unknown layer {layer!r}")
@@ -180,7 +177,10 @@ def decode_layer(df: DataFrame, layer: str, wkb_col: str = "wkb_geometry", keep:
         keep_in = keep + [wkb_col]
     else:
         keep_in = keep
-    src = spread(df.select(*keep_in))
+    src = df.select(*keep_in)
+    tasks = int(df.sparkSession.conf.get(DECODE_TASKS, "0"))
+    if tasks:
+        src = src.repartition(tasks)
     out_schema = T.StructType([src.schema[c] for c in keep] + DECODED_FIELDS)
 
     def run(batches):

@@ -68,3 +68,16 @@ ORACLES = {
     "colocated_sensors": COLOCATED_SENSORS,
     "sensor_points": SENSOR_POINTS,
 }
+
+#: Mean PM2.5 per sensor and day over usable readings, each counted once.
+READINGS_DAILY_MEANS = """
+WITH known AS (SELECT sensor_id FROM sensors_main UNION SELECT sensor_id FROM sensors_extra),
+kept AS (
+    SELECT DISTINCT sensor_id, reading_time, pm25
+    FROM sensor_readings
+    WHERE pm25 BETWEEN 0 AND 1000 AND NOT isnan(pm25) AND sensor_id IN (SELECT sensor_id FROM known)
+)
+SELECT sensor_id, CAST(reading_time AS DATE) AS day, count(*) AS n_readings, avg(pm25) AS mean_pm25
+FROM kept
+GROUP BY ALL
+"""

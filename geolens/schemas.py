@@ -19,6 +19,14 @@ SENSORS = T.StructType(
     ]
 )
 
+SENSOR_READINGS = T.StructType(
+    [
+        T.StructField("sensor_id", T.LongType()),
+        T.StructField("reading_time", T.TimestampNTZType()),
+        T.StructField("pm25", T.DoubleType()),
+    ]
+)
+
 # Headered sensor CSV files carry only these three columns.
 SENSOR_CSV = T.StructType(
     [

@@ -20,6 +20,11 @@ def read_sensors(spark: SparkSession, base: str, name: str = "sensors_main") ->
     return read_parquet(spark, table_path(base, name), schemas.SENSORS)
 
 
+def read_readings(spark: SparkSession, base: str) -> DataFrame:
+    """PM2.5 readings; their times carry no zone, so days are as written."""
+    return read_parquet(spark, table_path(base, "sensor_readings"), schemas.SENSOR_READINGS)
+
+
 def read_raw_layer(spark: SparkSession, base: str, layer: str) -> DataFrame:
     """The raw map table of a layer ('point', 'line' or 'polygon')."""
     if layer not in schemas.LAYERS:

@@ -157,7 +157,8 @@ def test_written_tag_values_keep_geometry_out_of_shuffles(spark, data_dir, tmp_p
         plan = rows._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    exchanges = {line.split("Exchange", 1)[1].split("(")[0].strip() for line in plan.splitlines() if "Exchange" in line}
+    assert "BroadcastHashJoin" in plan and exchanges <= {"HashedRelationBroadcastMode", ""}, exchanges
     assert rows.count() == curate_decoded(raws, keys).count()
 
 
