@@ -22,6 +22,7 @@ from geolens.plans import features as feats
 from geolens.plans import reports
 from geolens.sources import files
 from geolens.sources import tables as src
+from geolens.sources.keyed_table import KeyedTable
 from geolens.sources.workspace import Workspace
 from geolens.streaming import jobs as streams
 
@@ -468,13 +469,33 @@ def sensor_context_clusters(spark, base):
 # ---------------------------------------------------------------- streams
 
 
-def sensor_features_stream(spark, base):
+def _fixed_features(spark, base, path):
+    """Decoded curated layers that a stream joins, written when it first starts."""
     ws = Workspace(spark)
-    run = ws.folder("streams", "sensor_features", _tag(base))
+    if not ws.exists(f"{path}/_SUCCESS"):
+        raws, keys = _raws(spark, base, list(schemas.LAYERS)), _keys(spark, base)
+        frequent = ws.replace_table(cur.frequent_layer_values(raws, keys), "frequent_tag_values")
+        cur.curate_decoded(raws, keys, frequent=frequent).drop("wkb_geometry").write.mode("overwrite").partitionBy("layer").parquet(path)
+    rows = spark.read.parquet(path)
+    return {layer: rows.where(F.col("layer") == layer) for layer in schemas.LAYERS}
+
+
+def sensor_features_stream(spark, base):
+    run = Workspace(spark).folder("streams", "sensor_features", _tag(base))
     sensors = streams.stream_table(spark, src.table_path(base, "sensors_main"), schemas.SENSORS)
-    curated = feats.curate_job(ws, _raws(spark, base, list(schemas.LAYERS)), _keys(spark, base))
-    streams.sensor_features_stream(sensors, curated, f"{run}/log", f"{run}/checkpoint")
-    return streams.current_sensor_features(spark, f"{run}/log")
+    table = streams.sensor_features_table(spark, f"{run}/table")
+    streams.sensor_features_stream(sensors, _fixed_features(spark, base, f"{run}/features"), table, f"{run}/checkpoint")
+    return table.rows()
+
+
+def pollution_episodes_stream(spark, base):
+    """Runs of days with unhealthy air per sensor, kept current while readings arrive."""
+    run = Workspace(spark).folder("streams", "pollution_episodes", _tag(base))
+    readings = streams.stream_table(spark, src.table_path(base, "sensor_readings"), schemas.SENSOR_READINGS)
+    days = KeyedTable(spark, f"{run}/days", streams.DAYS, by="sensor_id")
+    found = KeyedTable(spark, f"{run}/episodes", streams.EPISODES, by="sensor_id")
+    streams.pollution_episodes_stream(readings, _both_lists(spark, base), days, found, f"{run}/checkpoint")
+    return found.rows()
 
 
 def tag_value_counts_stream(spark, base):

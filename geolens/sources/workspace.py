@@ -55,6 +55,10 @@ class Workspace:
                 raise ValueError(f"bad folder name {n!r}")
         return "/".join([self.root, *names])
 
+    def exists(self, path: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 

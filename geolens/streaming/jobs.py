@@ -1,25 +1,39 @@
 """Streaming jobs: results kept current while rows arrive, restartable from a checkpoint.
 
-Each job is a Structured Streaming query whose state (seen sensor rows, running
-counts) lives in the checkpoint. `foreachBatch` writes each micro-batch's
-changes to its own folder under a keyed change log, overwriting that folder, so
-a batch replayed after a restart replaces itself instead of counting twice. The
-current table is read from the log by key. No watermark is set: late rows are
-never dropped.
+Each job is a Structured Streaming query whose state (rows already seen, running
+counts) lives in the checkpoint. `foreachBatch` merges each micro-batch into a table
+with one row per key, or logs the new totals of the keys it changed. Both are written
+under the number of the batch, so a batch replayed after a restart replaces itself
+instead of counting twice. No watermark is set: late rows are never dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geolens import schemas
 from geolens.operators import buffers as buf
 from geolens.operators.curation import unpivot_tags
+from geolens.operators.readings import with_reason
 from geolens.plans import features as feats
+from geolens.sources.keyed_table import KeyedTable
+
+#: Mean PM2.5 of a day in µg/m³ above which its air is unhealthy.
+DAILY_GUIDELINE = 15.0
+DAYS = T.StructType([T.StructField("sensor_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("n_readings", T.LongType()), T.StructField("total", T.DoubleType())])
+EPISODES = T.StructType(
+    [
+        T.StructField("sensor_id", T.LongType()),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
+        T.StructField("n_days", T.IntegerType()),
+        T.StructField("peak_pm25", T.DoubleType()),
+    ]
+)
 
 
 def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -42,12 +56,12 @@ def _run(query_writer, checkpoint: str, available_now: bool):
 def sensor_features_stream(
     sensors: DataFrame,
     features: Mapping[str, DataFrame],
-    log_path: str,
+    table: KeyedTable,
     checkpoint: str,
     radii: Sequence[int] = buf.DEFAULT_RADII,
     available_now: bool = True,
 ):
-    """Add each newly seen (sensor_id, lon, lat) row's buffer pairs to a per-key change log.
+    """Add the buffer pairs of each newly seen (sensor_id, lon, lat) row to the result table.
 
     `features` maps layer names to decoded curated features (static tables).
     """
@@ -57,22 +71,56 @@ def sensor_features_stream(
         .dropDuplicates(["sensor_id", "lon", "lat"])
     )
 
+    def add(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy(*schemas.RESULT_KEY).agg(F.sum("value").alias("value"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # each layer joins it
         b = buf.buffers_for(batch, radii, "mercator")
         frames = [feats.layer_features(feats.layer_pairs(b, f, layer, "mercator"), layer) for layer, f in features.items()]
-        delta = feats.union_features(frames)
-        delta.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        delta = feats.union_features(frames).persist()
+        table.update(batch_id, delta, add)
+        delta.unpersist()
         batch.unpersist()
 
     return _run(new_rows.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
-def current_sensor_features(spark: SparkSession, log_path: str) -> DataFrame:
-    """The result table now: per key, the sum of every batch's contribution."""
-    schema = T.StructType(schemas.RESULT.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(schema).parquet(log_path)
-    return log.groupBy(*schemas.RESULT_KEY).agg(F.sum("value").alias("value")).select(*schemas.RESULT.fieldNames())
+def sensor_features_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schemas.RESULT, by="sensor_id")
+
+
+def episodes(days: DataFrame, limit: float) -> DataFrame:
+    """Longest runs of consecutive days whose mean is above the limit, per sensor."""
+    polluted = days.withColumn("mean", F.col("total") / F.col("n_readings")).where(F.col("mean") > limit + 1e-6)
+    # Days of one run keep their distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("sensor_id").orderBy("day"))
+    runs = polluted.withColumn("run", F.date_sub("day", rank)).groupBy("sensor_id", "run")
+    found = runs.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("n_days"), F.max("mean").alias("peak_pm25"))
+    return found.select(*EPISODES.fieldNames())
+
+
+def pollution_episodes_stream(readings: DataFrame, sensor_lists: Sequence[DataFrame], days: KeyedTable, found: KeyedTable, checkpoint: str, limit: float = DAILY_GUIDELINE, available_now: bool = True):
+    """Keep each sensor's pollution episodes current while its readings arrive, in any order.
+
+    `days` holds the readings and their total per sensor and day. After each batch the
+    episodes of the sensors that it touched are found anew from their days.
+    """
+    good = with_reason(readings, sensor_lists).where(F.col("reason").isNull()).select("sensor_id", "reading_time", "pm25")
+    new = good.dropDuplicates(["sensor_id", "reading_time", "pm25"])
+
+    def add(old: DataFrame, changes: DataFrame) -> DataFrame:
+        return old.unionByName(changes).groupBy("sensor_id", "day").agg(F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy("sensor_id", F.to_date("reading_time").alias("day")).agg(F.count("*").alias("n_readings"), F.sum("pm25").alias("total")).persist()
+        days.update(batch_id, changes, add)
+        sensors = changes.select("sensor_id").distinct()
+        now = episodes(days.rows().join(sensors, "sensor_id", "left_semi"), limit)
+        found.update(batch_id, sensors, lambda old, _: old.join(sensors, "sensor_id", "left_anti").unionByName(now))
+        changes.unpersist()
+
+    return _run(new.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def tag_value_counts_stream(raw_points: DataFrame, keys: Sequence[str], log_path: str, checkpoint: str, available_now: bool = True):

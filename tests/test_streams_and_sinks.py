@@ -1,5 +1,6 @@
 """Streams that stop and restart, and CSV sinks that round-trip."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -7,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from geolens import schemas
+from geolens.operators.readings import daily_means, kept_readings
 from geolens.plans import queries
 from geolens.sources import files
 from geolens.sources import tables as src
+from geolens.sources.keyed_table import KeyedTable
 from geolens.sources.workspace import Workspace
 from geolens.streaming import jobs as streams
 
+ONE_DAY = datetime.timedelta(days=1)
+
 
 def split_table(src_file, out_dir, pieces):
     """Write a table as several files whose name order is its stored order."""
@@ -32,18 +37,20 @@ def test_sensor_stream_restart_gives_the_batch_result(spark, data_dir, tmp_path)
     inbox = tmp_path / "inbox"
     staged = split_table(f"{base}/sensors_main.parquet", str(tmp_path / "staged"), 4)
     curated = {lyr: queries._curated(spark, base, lyr) for lyr in schemas.LAYERS}
-    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    ckpt = str(tmp_path / "ckpt")
     os.makedirs(inbox)
     # First run sees half of the files, then stops; the restart sees the rest.
     for name in staged[:2]:
         os.link(name, inbox / os.path.basename(name))
     s = streams.stream_table(spark, str(inbox), schemas.SENSORS)
-    streams.sensor_features_stream(s, curated, log, ckpt)
+    streams.sensor_features_stream(s, curated, streams.sensor_features_table(spark, str(tmp_path / "table")), ckpt)
     for name in staged[2:]:
         os.link(name, inbox / os.path.basename(name))
     s = streams.stream_table(spark, str(inbox), schemas.SENSORS)
-    streams.sensor_features_stream(s, curated, log, ckpt)
-    got = streams.current_sensor_features(spark, log).toPandas()
+    table = streams.sensor_features_table(spark, str(tmp_path / "table"))
+    streams.sensor_features_stream(s, curated, table, ckpt)
+    got = table.rows().toPandas()
+    assert not got.duplicated(schemas.RESULT_KEY).any()
     want = queries._flagship(spark, base).toPandas()
     key = ["sensor_id", "geom_type", "geo_feature", "feature_type", "buffer_size"]
     m = want.merge(got, on=key, how="outer", indicator=True)
@@ -124,3 +131,48 @@ def test_sensor_csv_scan_reads_several_paths(spark, data_dir, tmp_path):
     files.write_csv(rows.where((F.col("sensor_id") % 2 != 0) | F.col("sensor_id").isNull()), b)
     back = files.read_sensor_csv(spark, [a, b])
     assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_a_repeated_update_replaces_itself(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), streams.DAYS, by="sensor_id", buckets=3)
+    day = datetime.date(2022, 1, 1)
+    rows = lambda *ids: spark.createDataFrame([(i, day, 1, 2.0) for i in ids], streams.DAYS)
+    add = lambda old, new: old.unionByName(new).groupBy("sensor_id", "day").agg(F.sum("n_readings").alias("n_readings"), F.sum("total").alias("total"))
+    for number, ids in enumerate([(1, 2, 3), (1, 4), (1, 9), (2, 1)]):
+        table.update(number, rows(*ids), add)
+    again = KeyedTable(spark, str(tmp_path / "t"), streams.DAYS, by="sensor_id", buckets=3)
+    again.update(3, rows(2, 1), add)
+    assert {r.sensor_id: r.n_readings for r in again.rows().collect()} == {1: 4, 2: 2, 3: 1, 4: 1, 9: 1}
+    again.update(4, rows(1, 2, 3, 4, 9), lambda old, new: old.limit(0))
+    assert again.rows().count() == 0
+
+
+def plain_episodes(means, limit=15):
+    """Episodes of {(sensor, day): mean} by walking through the days."""
+    out = set()
+    bad = {k for k, mean in means.items() if mean > limit + 1e-6}
+    for sensor, day in bad:
+        if (sensor, day - ONE_DAY) not in bad:
+            last = day
+            while (sensor, last + ONE_DAY) in bad:
+                last += ONE_DAY
+            n = (last - day).days + 1
+            out.add((sensor, day, last, n, round(max(means[sensor, day + k * ONE_DAY] for k in range(n)), 9)))
+    return out
+
+
+def test_episode_stream_restart_equals_the_whole_table(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    inbox = tmp_path / "inbox"
+    staged = split_table(f"{base}/sensor_readings.parquet", str(tmp_path / "staged"), 4)
+    os.makedirs(inbox)
+    lists = [src.read_sensors(spark, base, name) for name in ("sensors_main", "sensors_extra")]
+    for batch in (staged[2:], staged[:2]):
+        for name in batch:
+            os.link(name, inbox / os.path.basename(name))
+        readings = streams.stream_table(spark, str(inbox), schemas.SENSOR_READINGS)
+        days, found = (KeyedTable(spark, str(tmp_path / name), schema, by="sensor_id") for name, schema in (("days", streams.DAYS), ("found", streams.EPISODES)))
+        streams.pollution_episodes_stream(readings, lists, days, found, str(tmp_path / "ckpt"))
+    means = {(r.sensor_id, r.day): r.mean_pm25 for r in daily_means(kept_readings(src.read_readings(spark, base), lists)).collect()}
+    got = [(*tuple(r)[:4], round(r.peak_pm25, 9)) for r in found.rows().collect()]
+    assert len(got) == len(set(got)) and set(got) == plain_episodes(means)
