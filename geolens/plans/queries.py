@@ -195,7 +195,7 @@ def result_folder_merge(spark, base):
 def feature_csv_sink(spark, base):
     ws = Workspace(spark)
     rows = point_counts_mercator(spark, base)
-    out = files.write_features(rows, ws.folder("sink"), "point_features", "1", single_file=True, mode="overwrite")
+    out = files.write_features(rows, ws.folder("sink"), "point_features", "1", mode="overwrite")
     return files.read_csv(spark, out, rows.schema)
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geolens import schemas
 
-#: How written results spell a null, so that empty text stays empty text.
+#: How written results spell a null, so that empty text stays empty text. Text that starts
+#: with a backslash gets another one, so that no text is taken for a null.
 NULL = "\\N"
 
 SAVE_MODES = ("error", "errorifexists", "overwrite", "ignore")
@@ -46,9 +48,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     return path
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    """The frame with text that starts with a backslash changed."""
+    text = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.startswith(F.col(c), F.lit("\\")), change(F.col(c))).otherwise(F.col(c)) for c in text}) if text else df
+
+
+def write_result(df: DataFrame, path: str, single_file: bool = False, mode: str = "error") -> str:
+    """CSV that `read_csv` reads back unchanged, nulls and text alike."""
+    return write_csv(_each_text(df, lambda c: F.concat(F.lit("\\"), c)), path, single_file, mode, NULL)
+
+
 def read_csv(spark: SparkSession, paths: Sequence[str] | str, schema: T.StructType) -> DataFrame:
+    """Results as `write_result` wrote them."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -59,6 +73,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str] | str, schema: T.StructTy
         .option("mode", "FAILFAST")
         .csv(paths)
     )
+    return _each_text(rows, lambda c: F.substring(c, 2, 1 << 30))
 
 
 def result_folder(base: str, layer_table: str, run_id: str) -> str:
@@ -67,7 +82,7 @@ def result_folder(base: str, layer_table: str, run_id: str) -> str:
 
 def write_features(df: DataFrame, base: str, layer_table: str, run_id: str, single_file: bool = False, mode: str = "overwrite") -> str:
     """Write one layer's result as BASE/LAYER_RUNID."""
-    return write_csv(df, result_folder(base, layer_table, run_id), single_file, mode, NULL)
+    return write_result(df, result_folder(base, layer_table, run_id), single_file, mode)
 
 
 def layer_folders(spark: SparkSession, base: str, run_id: str, layer_tables: Sequence[str]) -> list[str]:
@@ -82,9 +97,9 @@ def layer_folders(spark: SparkSession, base: str, run_id: str, layer_tables: Seq
     return folders
 
 
-def merge_results(spark: SparkSession, base: str, run_id: str, layer_tables: Sequence[str], single_file: bool = True) -> DataFrame:
+def merge_results(spark: SparkSession, base: str, run_id: str, layer_tables: Sequence[str], single_file: bool = False) -> DataFrame:
     """Bag union of the run's per-layer folders, written as BASE/geographic_features.csv."""
     merged = read_csv(spark, layer_folders(spark, base, run_id, layer_tables), schemas.RESULT)
     out = f"{base.rstrip('/')}/geographic_features.csv"
-    write_csv(merged, out, single_file=single_file, mode="overwrite", null=NULL)
+    write_result(merged, out, single_file, mode="overwrite")
     return read_csv(spark, out, schemas.RESULT)

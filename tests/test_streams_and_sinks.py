@@ -93,6 +93,7 @@ def test_replaced_table_leaves_earlier_readers_alone(spark, tmp_path):
 def test_csv_sink_round_trip_with_awkward_text(spark, tmp_path):
     # Made-up category names with commas, quotes and a line break.
     rows = [(1, "point", "highway", 'a,"b"', 100, 2), (2, "point", "highway", "line\nbreak", 500, 3), (3, "point", "highway", None, 1000, 1), (4, "point", "highway", "", 1000, 1), (5, "point", "highway", " padded  ", 1000, 1)]
+    rows += [(6 + i, "point", "highway", text, 100, 1) for i, text in enumerate(["\\N", "\\\\N", "\\", "a\\N", "\\\"", "\\\n"])]
     schema = "sensor_id bigint, geom_type string, geo_feature string, feature_type string, buffer_size int, value bigint"
     df = spark.createDataFrame(rows, schema)
     out = files.write_features(df, str(tmp_path), "point_features", "r1", single_file=True, mode="error")
