@@ -24,7 +24,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -117,19 +117,35 @@ def fragments(words: list[int], before: int, spacing: int, low: int, high: int,
             yield p, behind, ahead
 
 
+def coded_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of texts: the first one's number, all words as numbers, the row of each word and where rows start."""
+    for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
+        lists = pc.ascii_split_whitespace(texts.slice(i, j - i))
+        flat, rows = lists.flatten(), pc.list_parent_indices(lists)
+        full = pc.not_equal(flat, "")
+        rows = rows.filter(full).to_numpy()
+        yield i, flat.filter(full).dictionary_encode().indices.to_numpy().astype("<i4"), rows, np.searchsorted(rows, np.arange(j - i + 1))
+
+
+def may_repeat(text: Column, least: int) -> Column:
+    """False only for texts without any run."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        out = np.zeros(len(texts), bool)
+        for i, words, rows, starts in coded_words(as_text(texts)):
+            out[i + rows[recurrences(words, rows, -(-least // 2))[0]]] = True
+        return pa.array(out)
+
+    return found(text)
+
+
 def periodic_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """All runs of the texts in docs (columns key and text): key, start, length and period, in words."""
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_text(batch.column("text"))
-            for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
-                lists = pc.ascii_split_whitespace(texts.slice(i, j - i))
-                flat, rows = lists.flatten(), pc.list_parent_indices(lists)
-                full = pc.not_equal(flat, "")
-                words = flat.filter(full).dictionary_encode().indices.to_numpy().astype("<i4")
-                rows = rows.filter(full).to_numpy()
-                starts = np.searchsorted(rows, np.arange(j - i + 1))
+            for i, words, rows, starts in coded_words(as_text(batch.column("text"))):
                 found = [(i + r, b, s, low, high, words[max(starts[r], starts[r] + b - s) : min(starts[r + 1], starts[r] + b + s + high)].tobytes()) for r, b, s, low, high in live_tiles(words, rows, starts, least)]
                 for k in range(0, len(found), 4096):
                     row, *columns = zip(*found[k : k + 4096], strict=True)
@@ -180,7 +196,10 @@ def with_periodic_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     runs = periodic_runs(docs.select(key.alias("key"), "text"), least)
     runs = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "length", "period"))).alias("_runs"))
     kept = [c for c in docs.columns if c not in ("runs", "collapsed")]
-    # Written first, so that the planner knows whether the runs are few enough to send to the texts.
-    found = docs.withColumn("_key", key).join(written(runs, "runs").withColumnRenamed("key", "_key"), "_key", "left")
-    none = F.array().cast("array<struct<start:bigint,length:bigint,period:bigint>>")
+    none_type = "array<struct<start:bigint,length:bigint,period:bigint>>"
+    none = F.array().cast(none_type)
+    marked = docs.withColumn("_may", may_repeat(F.col("text"), least))
+    # Only texts in which words recur meet the runs; the others are done where they are read.
+    found = marked.where("_may").withColumn("_key", key).join(written(runs, "runs").withColumnRenamed("key", "_key"), "_key", "left").drop("_key")
+    found = found.unionByName(marked.where("NOT _may").withColumn("_runs", F.lit(None).cast(none_type)))
     return found.select(*kept, F.coalesce("_runs", none).alias("runs"), without_repeats("text", "_runs").alias("collapsed"))
