@@ -137,7 +137,8 @@ def may_repeat(text: Column, least: int) -> Column:
             out[i + rows[recurrences(words, rows, -(-least // 2))[0]]] = True
         return pa.array(out)
 
-    return found(text)
+    # Not moved into other steps by the planner, where it would compute the text again.
+    return found.asNondeterministic()(text)
 
 
 def periodic_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
