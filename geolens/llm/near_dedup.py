@@ -19,11 +19,11 @@ that share an id count as one document. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructType
 
@@ -38,6 +38,8 @@ BAND_REGISTERS = 5
 SLICE_BYTES = 2 << 20
 #: Texts from which the centre of a large bucket is made; smaller buckets use an eighth of theirs.
 CENTRE_TEXTS = 32
+#: How often texts are compared with leaders before the search for all links that are left.
+LEADER_ROUNDS = 3
 
 
 def prob_min_hash(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -137,6 +139,25 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", jaccard("set_a", "set_b").alias("similarity"))
 
 
+def may_link(one: Callable[[str], Column], two: Callable[[str], Column], threshold: float) -> Column:
+    """Whether two texts of different classes that share a difference can be similar, by their sizes and by what else they can share.
+
+    A text's differences have one order throughout a bucket. If the shared one is the first
+    that both hold, they share no more than either has `left` from there on.
+    """
+    sizes = F.least(one("size"), two("size")) >= threshold * F.greatest(one("size"), two("size")) - 1e-6
+    return sizes & (one("label") != two("label")) & (one("excess") + two("excess") <= 2 * F.least(one("left"), two("left")) + 1e-6)
+
+
+def open_keys(rare: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """The rows of keys that still hold several classes, with their class and a leader of the key, another one each turn."""
+    columns = ["text_id", "size", "excess", "left", "label"]
+    placed = rare.select("key", *columns[:4]).join(labels, F.col("text_id") == F.col("node")).select("key", *columns)
+    leader = F.min_by(F.struct(*columns), F.xxhash64("text_id", F.lit(turn))).alias("leader")
+    state = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), leader)
+    return placed.join(state.where("low < high").select("key", "leader"), "key")
+
+
 def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, tried: DataFrame, threshold: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """All links that are left between classes with texts in one bucket: those yet to be joined, and the labels after the others.
 
@@ -148,6 +169,9 @@ def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, trie
     positive. So the text nearest to the centre is linked to all with which its sum is not
     positive, and any other link shares one of the rarest differences of both texts. This
     holds for every centre; a good one only leaves fewer pairs to compare.
+
+    Texts that share a rare difference are first compared with one leader of it. This joins
+    most classes at a cost in proportion to the texts. What is left is then compared pair by pair.
     """
     r = (1 - threshold) / (1 + threshold)
     placed = buckets.join(labels, buckets["text_id"] == labels["node"]).select("bucket", "text_id", "label")
@@ -175,14 +199,24 @@ def remaining_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, trie
     # Texts linked to the nearest one can only gain links to texts whose excess is above the negative of its own.
     least = F.when(F.col("sum") > 1e-6, F.col("sum")).otherwise(F.col("excess") - F.col("nearest.excess")) / 2
     reach = F.size("differences") + 1 - F.greatest(F.lit(1), F.ceil(least - 1e-6))
-    rare = apart.where(reach > 0).select("bucket", "text_id", "size", F.explode(F.slice("differences", F.lit(1), reach.cast("int"))).alias("shingle"))
-    rare = rare.join(labels, rare["text_id"] == labels["node"]).select(F.xxhash64("bucket", "shingle").alias("key"), "text_id", "size", "label")
-    rare = scratch.written(rare, "rare")
-    shared = rare.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    rare = scratch.written(rare.join(shared, "key"), "shared")
-    one, two = (rare.select("key", *[F.col(c).alias(f"{c}_{n}") for c in ("text_id", "size", "label")]) for n in "ab")
-    near = (F.col("text_id_a") < F.col("text_id_b")) & (F.col("label_a") != F.col("label_b"))
-    near &= F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-6
+    rare = apart.where(reach > 0).withColumn("all", F.size("differences"))
+    rare = rare.select("bucket", "text_id", "size", "excess", "all", F.posexplode(F.slice("differences", F.lit(1), reach.cast("int"))).alias("place", "shingle"))
+    rare = scratch.written(rare.select(F.xxhash64("bucket", "shingle").alias("key"), "text_id", "size", "excess", (F.col("all") - F.col("place")).alias("left")), "rare")
+
+    for turn in range(LEADER_ROUNDS):
+        rare = scratch.written(open_keys(rare, labels, turn), "open")
+        led = rare.select("text_id", F.col("leader.text_id").alias("leader_id"), may_link(F.col, lambda c: F.col(f"leader.{c}"), threshold).alias("near")).where("near")
+        led = led.select(F.least("text_id", "leader_id").alias("a"), F.greatest("text_id", "leader_id").alias("b")).distinct()
+        compared = scratch.written(similarities(led.join(tried, ["a", "b"], "left_anti"), sets), "led")
+        tried = tried.select("a", "b").union(compared.select("a", "b"))
+        found = compared.where(F.col("similarity") >= threshold)
+        if found.isEmpty():
+            break
+        labels = component_labels(found, labels, scratch)
+
+    rare = scratch.written(open_keys(rare, labels, LEADER_ROUNDS), "open")
+    one, two = (rare.select("key", *[F.col(c).alias(f"{c}_{n}") for c in ("text_id", "size", "excess", "left", "label")]) for n in "ab")
+    near = (F.col("text_id_a") < F.col("text_id_b")) & may_link(lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"), threshold)
     pairs = one.join(two, "key").where(near).select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b")).distinct()
     compared = scratch.written(similarities(pairs.join(tried, ["a", "b"], "left_anti"), sets), "compared")
     return compared.where(F.col("similarity") >= threshold), labels

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from geolens.llm import chat_format
+from geolens.llm import chat_format, near_dedup
 from geolens.llm.chat_format import conversation_digests, format_conversations
 from geolens.llm.decontaminate import contained_items
 from geolens.llm.near_dedup import near_duplicate_classes
@@ -84,6 +84,23 @@ def test_similar_pages_of_one_template_are_found(spark):
     assert [(got[b], b) for _, b in similar] == similar and len(set(got.values())) == 240
 
 
+def test_compared_pairs_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    compared = []
+    similarities = near_dedup.similarities
+
+    def counted(pairs, sets):
+        compared[-1] += pairs.count()
+        return similarities(pairs, sets)
+
+    monkeypatch.setattr(near_dedup, "similarities", counted)
+    for n in (400, 800):
+        draw = random.Random(8)
+        original = prose(draw, 304)
+        compared.append(0)
+        classes_of(spark, [" ".join(edited(draw, original, 5 + k % 4)) for k in range(n)])
+    assert compared[1] < 3 * compared[0], compared
+
+
 def test_copies_with_a_line_repeated_often_are_found(spark):
     draw = random.Random(7)
     texts = [" ".join(prose(draw, 300)) for _ in range(10)]
