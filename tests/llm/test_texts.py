@@ -173,6 +173,35 @@ def test_main_text_of_pages(spark):
     assert [text for _, text, _ in blocks("<p>a&lt;<!-- x --><p>b") if text] == ["a<", "b"]
 
 
+def page_texts(spark, pages):
+    rows = [(k, "http://a.example/", page) for k, page in enumerate(pages)]
+    return [r.text for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_all_parts_of_an_article_are_joined(spark):
+    page = "<body><nav>m</nav><div class='post lead'><p>Lead {0}</p></div><div class=ad>buy</div><div class='post body'><p>Body {0}</p></div></body>"
+    assert page_texts(spark, [page.format(k) for k in range(3)]) == [f"Lead {k}\nBody {k}" for k in range(3)]
+
+
+def test_a_form_around_the_whole_page_is_no_aside(spark):
+    page = "<body><form id=f1><div class=menu>m</div><div class=content><p>All the text of page {0}</p><form><input>Send</form></div></form></body>"
+    assert page_texts(spark, [page.format(k) for k in range(3)])[1] == "All the text of page 1"
+    assert page_texts(spark, ["<body><form><h1>All</h1><p>of it</p></form>"]) == ["All\nof it"]
+
+
+def test_stray_quotes_end_with_their_tag():
+    assert [text for _, text, _ in blocks("""<p title="5" screen">a</p><p title='>' x=a"b>c<p title = ">">d<p class="e>f""") if text] == ["a", "c", "d", "f"]
+
+
+def test_text_of_the_template_is_told_by_other_pages(spark):
+    page = "<body><div class=x1><p>Welcome to our pages</p></div><div class=x2><h1>Title {0}</h1><p>Text {0}</p></div><div class=x3>All rights reserved</div></body>"
+    assert page_texts(spark, [page.format(k) for k in range(3)]) == [f"Title {k}\nText {k}" for k in range(3)]
+    alone = "Welcome to our pages\nTitle 7\nText 7\nAll rights reserved"
+    assert page_texts(spark, [page.format(7)]) == [alone] and page_texts(spark, [page.format(7)] * 2) == [alone] * 2
+    boxes = "<body><div class='content x'>Fixed words</div><div class='content y'>Words {0}</div></body>"
+    assert page_texts(spark, [boxes.format(k) for k in range(3)]) == [f"Words {k}" for k in range(3)]
+
+
 def test_digest_is_of_kept_bytes(spark):
     row = with_kept_bytes(frame(spark, ["é" * 10])).first()
     assert hashlib.sha256(bytes(row.kept)).hexdigest() == hashlib.sha256("é".encode() * 10).hexdigest()
