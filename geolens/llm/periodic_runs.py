@@ -117,6 +117,18 @@ def fragments(words: list[int], before: int, spacing: int, low: int, high: int,
             yield p, behind, ahead
 
 
+def packed(words: np.ndarray) -> bytes:
+    """The words of a tile, numbered anew in one byte each if 256 numbers do, behind a byte that tells their width."""
+    numbers: dict[int, int] = {}
+    own = [numbers.setdefault(w, len(numbers)) for w in words.tolist()]
+    width = 1 if len(numbers) <= 256 else 2 if len(numbers) <= 65536 else 4
+    return bytes([width]) + np.array(own, f"<u{width}").tobytes()
+
+
+def unpacked(tile: bytes) -> list[int]:
+    return np.frombuffer(tile, f"<u{tile[0]}", offset=1).tolist()
+
+
 def coded_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of texts: the first one's number, all words as numbers, the row of each word and where rows start."""
     for i, j in slices(text_bytes(texts)[1], SLICE_BYTES):
@@ -147,7 +159,7 @@ def periodic_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, words, rows, starts in coded_words(as_text(batch.column("text"))):
-                found = [(i + r, b, s, low, high, words[max(starts[r], starts[r] + b - s) : min(starts[r + 1], starts[r] + b + s + high)].tobytes()) for r, b, s, low, high in live_tiles(words, rows, starts, least)]
+                found = [(i + r, b, s, low, high, packed(words[max(starts[r], starts[r] + b - s) : min(starts[r + 1], starts[r] + b + s + high)])) for r, b, s, low, high in live_tiles(words, rows, starts, least)]
                 for k in range(0, len(found), 4096):
                     row, *columns = zip(*found[k : k + 4096], strict=True)
                     yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), *[pa.array(c, t) for c, t in zip(columns, [pa.int32()] * 4 + [pa.binary()], strict=True)]], ["key", "at", "spacing", "low", "high", "words"])
@@ -156,7 +168,7 @@ def periodic_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             row, period, begin, end = [], [], [], []
             for i, (at, spacing, low, high, words) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("at", "spacing", "low", "high", "words")], strict=True)):
-                for p, behind, ahead in fragments(np.frombuffer(words, "<i4").tolist(), min(at, spacing), spacing, low, high, least):
+                for p, behind, ahead in fragments(unpacked(words), min(at, spacing), spacing, low, high, least):
                     row.append(i)
                     period.append(p)
                     begin.append(at - behind)

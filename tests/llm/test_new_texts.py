@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from geolens.llm import jobs
 from geolens.llm.fill_in_middle import restored, with_middle_last
-from geolens.llm.periodic_runs import with_periodic_runs
+from geolens.llm.periodic_runs import packed, unpacked, with_periodic_runs
 from geolens.llm.shingle_join import linked_components
 
 SCHEMA = "doc_id long, text string, n long"
@@ -183,3 +184,9 @@ def test_jobs_return_one_row_per_document(spark, data_dir):
     assert jobs.rearranged_documents(spark, base).count() == jobs.document_periods(docs).count() == jobs.shingle_components(spark, base).count() == n
     assert jobs.shingle_components(spark, base).dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
     assert [t for _, t in jobs.document_periods(docs).dtypes] == ["bigint"] * 6 + ["string"] * 2
+
+
+def test_tiles_keep_which_words_are_equal():
+    for n in (0, 1, 256, 257, 65537):
+        words = np.concatenate([np.arange(n), np.arange(n)]).astype("<i4") * 7
+        assert unpacked(packed(words)) == [*range(n), *range(n)]
