@@ -37,7 +37,11 @@ SLICE_BYTES = 4 << 20
 
 
 def recurrences(words: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose next `length` words recur later in the same row, and the distance to the next time."""
+    """Places whose next `length` words recur later in the same row, and the distance to the next time, if they can lie in a run.
+
+    In a run of period p, at least p - length + 1 places one after another recur within p
+    words. So places that recur farther away than their stretch of places allows are left out.
+    """
     n = len(words) - length + 1
     if n < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -47,7 +51,12 @@ def recurrences(words: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.nd
     inside = np.flatnonzero(rows[:n] == rows[length - 1 :])
     order = inside[np.argsort(key[inside], kind="stable")]
     again = key[order[1:]] == key[order[:-1]]
-    return order[:-1][again], (order[1:] - order[:-1])[again]
+    places, distance = order[:-1][again], (order[1:] - order[:-1])[again]
+    order = np.argsort(places)
+    places, distance = places[order], distance[order]
+    stretch = np.cumsum(np.diff(places, prepend=-2) != 1) - 1
+    can = distance < np.bincount(stretch)[stretch] + length if len(places) else np.zeros(0, bool)
+    return places[can], distance[can]
 
 
 def live_tiles(words: np.ndarray, rows: np.ndarray, starts: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int, int]]:
