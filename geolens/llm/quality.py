@@ -4,7 +4,8 @@ A text fails the base rules if it has under ten words, or if more than a fifth o
 its words lie in five-word windows that occur at least twice in it. The others are
 compressed with zstandard, whole and in fixed chunks. Repetitive text compresses
 too well and random text hardly at all, so the ratio of the whole, and those of at least
-four fifths of the chunks, must lie in the band for the number of bytes compressed.
+four fifths of the chunks, must lie in the band for the number of bytes compressed. Random
+digits or letters in a short text compress like prose; only long ones are told apart.
 
 A null text counts as empty and fails. Rows keep their order, and a column that has
 the name of a new one is replaced.
@@ -21,10 +22,16 @@ from pyspark.sql import functions as F
 
 from geolens.llm.arrow_text import SPACE, as_text, slices, sums, text_bytes
 
-#: Bytes of text from which a band holds, and its least and greatest ratio of plain to compressed size (level 3).
-#: Short texts hardly compress, and longer ones compress better. The greatest ratios leave room for about 99 of 100
-#: stretches of manuals and licences in ten languages, in Latin, Cyrillic, Chinese, Japanese and Korean script.
-BANDS = ((0, 0.0, 2.05), (256, 1.1, 2.3), (512, 1.2, 2.6), (1024, 1.3, 3.0), (2048, 1.4, 3.45), (4096, 1.5, 3.8), (8192, 1.5, 4.6), (32768, 1.5, 6.7), (131072, 1.5, 8.4), (524288, 1.5, 8.5))
+#: Limits of the ratio of plain to compressed size (level 3), which rises with the number of bytes. Between these
+#: lengths the limits follow its logarithm. The greatest ratios leave room for about 99 of 100 stretches of manuals and
+#: licences in 24 languages, and some more for tables and indented text. The least ratios lie below all but a few in a thousand. They are lower for scripts with
+#: several bytes a character, whose prose compresses less in long texts.
+LENGTHS = (64, 128, 256, 512, 1024, 2048, 4096, 8192, 32768, 131072, 524288)
+GREATEST = (1.3, 1.6, 2.05, 2.4, 2.75, 3.1, 3.5, 4.0, 5.5, 7.5, 8.5)
+LEAST = (0.0, 0.0, 1.0, 1.15, 1.3, 1.5, 1.65, 1.8, 2.1, 2.25, 2.25)
+LEAST_WIDE = (0.0, 0.0, 0.95, 1.05, 1.2, 1.4, 1.5, 1.5, 1.5, 1.5, 1.5)
+#: Bytes a character from which a text counts as one of the wide scripts.
+WIDE = 1.3
 CHUNK = 4096
 WINDOW = 5
 SLICE_BYTES = 2 << 20
@@ -81,23 +88,28 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return n_words, np.bincount(rows[repeated], minlength=len(texts))
 
 
+def _in_band(lengths: np.ndarray, ratios: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """Whether each ratio lies within the limits for its number of bytes and kind of script."""
+    limit = lambda values: np.interp(np.log2(np.maximum(lengths, 1)), np.log2(LENGTHS), values)
+    return (np.where(wide, limit(LEAST_WIDE), limit(LEAST)) <= ratios) & (ratios <= limit(GREATEST))
+
+
 def _ratios(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text its ratio, and the least and greatest of its chunks; whether the whole and four fifths of the chunks lie in their bands."""
     press = zstandard.ZstdCompressor(level=3)
-    floors, low, high = (np.array(x) for x in zip(*BANDS, strict=True))
-
-    def ratio(part: memoryview) -> tuple[float, bool]:
-        value = len(part) / len(press.compress(part)) if len(part) else 0.0
-        band = np.searchsorted(floors, len(part), side="right") - 1
-        return value, low[band] <= value <= high[band]
-
-    out, good = np.zeros((len(offsets) - 1, 3)), np.zeros(len(offsets) - 1, bool)
+    lengths = np.diff(offsets)
+    wide = lengths > WIDE * sums((data & 0xC0) != 0x80, offsets)
     view = memoryview(np.ascontiguousarray(data))
-    for row, (i, j) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-        whole = ratio(view[i:j])
-        chunks = [ratio(view[k : min(k + CHUNK, j)]) for k in range(i, j, CHUNK)] if j - i > CHUNK else [whole]
-        out[row] = whole[0], min(chunks)[0], max(chunks)[0]
-        good[row] = whole[1] and 5 * sum(x[1] for x in chunks) >= 4 * len(chunks)
+    ratio = lambda i, j: (j - i) / len(press.compress(view[i:j])) if j > i else 0.0
+    out, good = np.zeros((len(lengths), 3)), np.zeros(len(lengths), bool)
+    for row, (i, j) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        whole = ratio(i, j)
+        starts = np.arange(i, max(j, i + 1), CHUNK)
+        ends = np.minimum(starts + CHUNK, j)
+        chunks = np.array([ratio(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)] if len(starts) > 1 else [whole])
+        out[row] = whole, chunks.min(), chunks.max()
+        fine = _in_band(np.append(j - i, ends - starts), np.append(whole, chunks), wide[row])
+        good[row] = fine[0] and 5 * fine[1:].sum() >= 4 * len(chunks)
     return out, good
 
 

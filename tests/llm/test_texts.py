@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from geolens.llm import packing, suffix_dedup
+from geolens.llm import packing, quality, suffix_dedup
 from geolens.llm.html_tree import blocks
 from geolens.llm.html_wrappers import with_main_text
 from geolens.llm.packing import complete_bins, pack_documents
@@ -72,6 +72,20 @@ def test_compression_bands_reject_junk_and_keep_prose(spark):
     assert got[0] == (False, True) and got[1] == (False, False) and got[2] == (False, False)
 
 
+def test_long_numbers_and_filled_in_forms_are_rejected(spark):
+    """Hexadecimal numbers, and one sentence over and over with other names in it, all made up for the test."""
+    draw = random.Random(4)
+    number = lambda: "".join(draw.choices("0123456789abcdef", k=8))
+    numbers = " ".join(number() for _ in range(6000))
+    form = "\n".join(f"Dear {number()[:5]}, your {number()[:4]} order {number()[:6]} has {number()[:3]} been sent to {number()[:5]} today." for _ in range(60))
+    got = [(r.base_failed, r.kept) for r in with_quality(frame(spark, [numbers, form, None, ""])).orderBy("doc_id").collect()]
+    assert got == [(False, False), (False, False), (True, False), (True, False)]
+
+
+def test_limits_rise_with_the_length():
+    assert all(sorted(limits) == list(limits) and len(limits) == len(quality.LENGTHS) for limits in (quality.GREATEST, quality.LEAST, quality.LEAST_WIDE))
+
+
 def test_long_real_prose_is_kept(spark):
     """Chapters of Python's manual."""
     texts = [topics[k] for k in ("compound", "debugger", "formatstrings", "specialnames")]
