@@ -24,8 +24,8 @@ from geolens.llm.arrow_text import SPACE, as_text, slices, sums, text_bytes
 
 #: Limits of the ratio of plain to compressed size (level 3), which rises with the number of bytes. Between these
 #: lengths the limits follow its logarithm. The greatest ratios leave room for about 99 of 100 stretches of manuals and
-#: licences in 24 languages, and some more for tables and indented text. The least ratios lie below all but a few in a thousand. They are lower for scripts with
-#: several bytes a character, whose prose compresses less in long texts.
+#: licences in 24 languages, and some more for tables and indented text. The least ratios lie below all but a few in a
+#: thousand. They are lower for scripts with several bytes a character, whose prose compresses less in long texts.
 LENGTHS = (64, 128, 256, 512, 1024, 2048, 4096, 8192, 32768, 131072, 524288)
 GREATEST = (1.3, 1.6, 2.05, 2.4, 2.75, 3.1, 3.5, 4.0, 5.5, 7.5, 8.5)
 LEAST = (0.0, 0.0, 1.0, 1.15, 1.3, 1.5, 1.65, 1.8, 2.1, 2.25, 2.25)
