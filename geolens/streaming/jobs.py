@@ -24,6 +24,8 @@ from geolens.sources.keyed_table import KeyedTable
 
 #: Mean PM2.5 of a day in µg/m³ above which its air is unhealthy.
 DAILY_GUIDELINE = 15.0
+#: New sensors in a batch up to which their buffers may be sent to all features.
+FEW_SENSORS = 5000
 DAYS = T.StructType([T.StructField("sensor_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("n_readings", T.LongType()), T.StructField("total", T.DoubleType())])
 EPISODES = T.StructType(
     [
@@ -77,7 +79,8 @@ def sensor_features_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # each layer joins it
         b = buf.buffers_for(batch, radii, "mercator")
-        frames = [feats.layer_features(feats.layer_pairs(b, f, layer, "mercator"), layer) for layer, f in features.items()]
+        few = batch.count() <= FEW_SENSORS
+        frames = [feats.layer_features(feats.layer_pairs(b, f, layer, "mercator", few_buffers=few), layer) for layer, f in features.items()]
         delta = feats.union_features(frames).persist()
         table.update(batch_id, delta, add)
         delta.unpersist()

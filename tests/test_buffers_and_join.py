@@ -4,6 +4,7 @@ import math
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,30 @@ def test_join_plan_has_no_nested_loop_or_cartesian(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("metric", ["mercator", "geodesic"])
+@pytest.mark.parametrize("layer", ["point", "line", "polygon"])
+def test_join_gathers_neither_side_on_the_driver_nor_shuffles_rings(spark, layer, metric):
+    b = buf.buffers(sensors_df(spark, [(1, -122.0, 37.0)]), [100], metric)
+    f = spark.createDataFrame([], "osm_id string, geo_feature string, feature_type string, wkb_geometry binary")
+    pairs = feats.layer_pairs(b, feats.feature_geometry(f, layer), layer, metric)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    join = plan[plan.index("SortMergeJoin") :]
+    assert "Broadcast" not in plan
+    sides = [line for line in join.splitlines() if "Generate explode" in line and "_cy" in line]
+    assert len(sides) == 2 and not any("buffer#" in line for line in sides)
+
+
+def test_rings_of_pairs_are_those_of_the_buffers(spark):
+    for metric in buf.METRICS:
+        b = buf.buffers(sensors_df(spark, [(1, -122.0, 37.0), (2, 10.5, -60.0)]), [100, 1000], metric)
+        again = buf.with_rings(b.withColumnRenamed("buffer", "given"), metric, F.col("buffer_size") == 100).collect()
+        want = [np.array(r.given) if r.buffer_size == 100 else None for r in again]
+        batch = pa.RecordBatch.from_pylist([{"lon": r.lon, "lat": r.lat, "r": r.buffer_size if w is not None else None} for r, w in zip(again, want)])
+        for rings in ([r.buffer for r in again], [r and [(p["x"], p["y"]) for p in r] for r in buf.ring_lists(*batch.columns, metric).to_pylist()]):
+            assert [r is None for r in rings] == [w is None for w in want]
+            assert all(np.allclose(np.array(r), w, rtol=0, atol=1e-12) for r, w in zip(rings, want) if w is not None)
+
+
 def test_point_90_ground_metres_east_is_inside_geodesic_only(spark):
     lon, lat = -122.0, 37.0
     x, y = geodesy.direct([lon], [lat], [90.0], [90.0])
