@@ -38,12 +38,16 @@ EPISODES = T.StructType(
 )
 
 
-def stream_table(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table as a stream of its files; the table is one file or a folder of part files."""
+def stream_table(spark: SparkSession, path: str, schema, batch_bytes: int = 2**30) -> DataFrame:
+    """A Parquet table as a stream of its files; the table is one file or a folder of part files.
+
+    Each batch takes files up to `batch_bytes`, one at least. A batch has a cost of its own, as
+    all partitions of the state take part in it, so small files are not taken one by one.
+    """
     # Only a pattern may name a single file, so the last character is given as one.
     path = path.rstrip("/")
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool):

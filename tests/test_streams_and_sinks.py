@@ -74,6 +74,16 @@ def test_tag_count_stream_restart(spark, data_dir, tmp_path):
     assert got == want
 
 
+def test_small_files_share_a_batch(spark, data_dir, tmp_path):
+    split_table(f"{data_dir}/sf0.001/osm_points.parquet", str(tmp_path / "inbox"), 5)
+    for size, batches in ((2**30, 1), (1, 5)):
+        raw = streams.stream_table(spark, str(tmp_path / "inbox"), schemas.RAW_POINTS, size)
+        streams.tag_value_counts_stream(raw, ["highway"], str(tmp_path / str(size) / "log"), str(tmp_path / str(size) / "ckpt"))
+        assert len(os.listdir(tmp_path / str(size) / "log")) == batches
+    logs = [streams.current_tag_counts(spark, str(tmp_path / str(size) / "log")) for size in (2**30, 1)]
+    assert sorted(logs[0].collect()) == sorted(logs[1].collect())
+
+
 def test_stream_reads_a_single_file(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.001/osm_points.parquet"
     raw = streams.stream_table(spark, path, schemas.RAW_POINTS)
