@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from geolens import schemas
 from geolens.functions import geodesy
+from geolens.functions.overlay import lines_overlay, polygons_overlay
 from geolens.functions.projection import np_merc_x, np_merc_y
 from geolens.operators import buffers as buf
 from geolens.operators.geometry import decode_layer
-from geolens.operators.spatial_join import Grid
+from geolens.operators.overlay import parts_near, with_stretches
+from geolens.operators.spatial_join import Grid, candidate_pairs
 from geolens.plans import features as feats
 
 
@@ -183,3 +185,30 @@ def test_ground_lengths_and_areas(spark):
         pairs = feats.layer_pairs(b, feats.feature_geometry(features, layer), layer, "geodesic")
         got = {r.buffer_size: r.value for r in feats.layer_features(pairs, layer).collect()}
         assert got == {r: pytest.approx(want(r), rel=tolerance) for r in radii}
+
+
+@pytest.mark.parametrize("turn", [1, -1])
+@pytest.mark.parametrize("layer", ["line", "polygon"])
+def test_pairs_take_few_points_of_long_features_and_measure_the_same(spark, layer, turn):
+    lon, lat, radii = -120.0, 37.0, [100, 500, 1000]
+    t = np.linspace(0, 2 * math.pi, 1601)[::turn]
+    r = 0.05 * (1 + 0.3 * np.sin(9 * t))
+    xy = np.stack([lon + r * np.cos(t), lat + r * np.sin(t)], axis=1)
+    xy[-1] = xy[0]
+    # On the boundary, near it, in the middle, and outside but in the feature's box.
+    places = [(1, *xy[100]), (2, xy[700][0] + 0.004, xy[700][1]), (3, lon, lat), (4, lon + 0.06, lat + 0.06)]
+    b = buf.buffers(sensors_df(spark, [(i, float(x), float(y)) for i, x, y in places]), radii)
+    rows = [("1", "highway", "made up", bytearray(multi_wkb(2 if layer == "line" else 3, xy)))]
+    features = feats.feature_geometry(spark.createDataFrame(rows, "osm_id string, geo_feature string, feature_type string, wkb_geometry binary"), layer)
+
+    near = candidate_pairs(b, with_stretches(features, layer)).select(F.size(F.flatten(F.flatten(parts_near(layer)))).alias("n")).collect()
+    assert len(near) == len(places) * len(radii) and max(x.n for x in near) < 300
+
+    given = b.collect()
+    whole = pa.array([[[[{"x": x, "y": y} for x, y in xy]]]] * len(given))
+    columns = [pa.array([x[c] for x in given]) for c in ("lon", "lat", "buffer_size")]
+    rings = buf.ring_lists(*columns, "mercator")
+    hit, value = lines_overlay(whole, rings, "mercator") if layer == "line" else polygons_overlay(whole, rings, *map(np.array, columns[:2]), "mercator")
+    want = {(x.sensor_id, x.buffer_size): v for x, h, v in zip(given, hit, value) if h}
+    got = {(x.sensor_id, x.buffer_size): x.value for x in feats.layer_pairs(b, features, layer).collect()}
+    assert want and got == {k: pytest.approx(v, rel=1e-9, abs=1e-6) for k, v in want.items()}
