@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 
 from geolens.llm.arrow_text import SPACE, as_text, pieces, slices, text_bytes
 
-MOST_PIECES = 1_000_000
+MOST_PIECES = 300_000
 LONG_PIECE = 48
+#: Texts handed to the tokenizer at once; it returns far more than the ids of each.
+ENCODED_AT_ONCE = 4096
 BATCH_BYTES = 16 << 20
 
 #: White space beyond ASCII. Texts that hold it are encoded whole, as a tokenizer may join it with ASCII white space.
@@ -71,9 +73,12 @@ class PieceEncoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for i in range(0, len(texts), ENCODED_AT_ONCE):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for own in found for i in own), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _remember(self, texts: list[str]) -> None:
         ids, lengths = self._encode(texts)

@@ -9,6 +9,7 @@ import zlib
 from pydoc_data.topics import topics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,6 +21,7 @@ from geolens.llm.quality import with_quality
 from geolens.llm.suffix_array import suffix_order
 from geolens.llm.suffix_dedup import with_kept_bytes, without_repeats
 from geolens.llm.token_counts import with_token_counts
+from geolens.llm.tokenizing import PieceEncoder, read_tokenizer
 
 SCHEMA = "doc_id long, text string, n_tokens string"
 PARTS = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "The", "don't", "'S", ".", "...", "é", "12", "中文", "<|endoftext|>", "\r\n", "x.y", "e\u0301", "😀", "_", "<|"]
@@ -219,3 +221,19 @@ def test_text_of_the_template_is_told_by_other_pages(spark):
 def test_digest_is_of_kept_bytes(spark):
     row = with_kept_bytes(frame(spark, ["é" * 10])).first()
     assert hashlib.sha256(bytes(row.kept)).hexdigest() == hashlib.sha256("é".encode() * 10).hexdigest()
+
+
+def test_the_tokenizer_gets_few_texts_at_once():
+    coder, sizes = PieceEncoder(read_tokenizer(tokenizer_file("word_bpe_49k.json"))), []
+    whole = coder.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Counted()
+    text = " ".join(f"w{i}x" for i in range(10_000))
+    (ids,) = coder.encode(pa.array([text]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(sizes) > 1 and max(sizes) <= 4096
