@@ -11,7 +11,9 @@ minimiser several documents have, sorts their suffixes by the difference-cover
 algorithm and compares neighbours in that order. The least document of each group of
 equal passages keeps its copy.
 
-Parts have a fixed average size, so their number grows with the corpus. Strings that
+The number of parts grows with the corpus. Each slice of the input sends text to each
+part, so parts of a large corpus are larger, lest the pieces sent grow with the square of
+the corpus. What a part has to sort is sorted in turns of bounded size. Strings that
 very many documents share would fill single parts. They are found in a sample and
 become minimisers only where a passage has no other string, so the passages around
 them spread over all parts; the sample affects balance, never the result. Of equal
@@ -41,8 +43,12 @@ from geolens.llm.suffix_array import suffix_order
 LENGTH = 50
 #: Bytes of the strings that can be a passage's minimiser.
 GRAM = 16
-#: Bytes of text per part; its fragments take about four times as much.
+#: Bytes of text per part, for up to MANY_PARTS parts and for more; its fragments take about four times as much.
 PART_BYTES = 1 << 20
+LARGE_PART_BYTES = 8 << 20
+MANY_PARTS = 512
+#: Bytes of fragments that are sorted at once, but for those of one minimiser.
+SORTED_BYTES = 2 << 20
 SLICE_BYTES = 4 << 20
 #: Documents sampled to find strings that many documents share, and the share from which a string counts as one.
 SAMPLE_DOCUMENTS = 4000
@@ -52,13 +58,22 @@ _SLOTS = 1 << 22
 _BLOCK = 1 << 15
 
 
+def part_count(size: int) -> int:
+    """The number of parts for a corpus of `size` bytes."""
+    return max(1, min(-(-size // PART_BYTES), max(MANY_PARTS, -(-size // LARGE_PART_BYTES))))
+
+
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of each run of GRAM bytes."""
     word = np.lib.stride_tricks.sliding_window_view(data, 8)
     word = np.ascontiguousarray(word).view("<u8").ravel()
-    x = word[: len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)
+    return _mixed(word[: len(data) - GRAM + 1], word[GRAM - 8 :])
+
+
+def _mixed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    x = first * np.uint64(0x9E3779B97F4A7C15)
     x ^= x >> np.uint64(29)
-    x += word[GRAM - 8 :]
+    x += last
     x *= np.uint64(0xC2B2AE3D27D4EB4F)
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)
@@ -76,8 +91,10 @@ def ordered_grams(data: np.ndarray, common: np.ndarray | None) -> np.ndarray:
 
 def keys_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The hashes of `gram_hashes` for strings at the given places alone."""
-    grams = np.lib.stride_tricks.sliding_window_view(data, GRAM)[at]
-    return gram_hashes(grams.ravel())[::GRAM] if len(at) else np.zeros(0, np.uint64)
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    word = np.lib.stride_tricks.sliding_window_view(data, GRAM)[at].view("<u8")
+    return _mixed(word[:, 0], word[:, 1])
 
 
 def minimisers(data: np.ndarray, common: np.ndarray | None) -> np.ndarray:
@@ -154,19 +171,23 @@ def held_whole(data: np.ndarray, start: np.ndarray, length: np.ndarray, key: np.
     return held
 
 
-def repeats(texts: np.ndarray, length: np.ndarray, start: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of runs of passages that a smaller document holds, from the fragments of one part."""
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.cumsum(length) - length
-    # Only minimisers of several documents matter.
-    key = keys_at(texts, at + place)
+def shared_fragments(texts: np.ndarray, length: np.ndarray, place: np.ndarray, doc: np.ndarray) -> Iterator[np.ndarray]:
+    """The fragments whose minimiser several documents have, in sets of about SORTED_BYTES; each minimiser is in one set."""
+    key = keys_at(texts, np.cumsum(length) - length + place)
     order = np.argsort(key)
     group = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
+    size = np.diff(np.append(group, len(order)))
     several = np.minimum.reduceat(doc[order], group) < np.maximum.reduceat(doc[order], group)
-    kept = np.sort(order[np.repeat(several, np.diff(np.append(group, len(order))))])
-    if not len(kept):
-        return none
-    at, length, start, doc = at[kept], length[kept], start[kept], doc[kept]
+    kept = order[np.repeat(several, size)]
+    if len(kept):
+        group, size = np.cumsum(size[several]) - size[several], size[several]
+        turn = np.repeat((np.cumsum(length[kept]) - length[kept])[group] // SORTED_BYTES, size)
+        for own in np.split(kept, np.flatnonzero(np.diff(turn)) + 1):
+            yield np.sort(own)
+
+
+def repeats(texts: np.ndarray, at: np.ndarray, length: np.ndarray, start: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of runs of passages that a smaller document holds, from fragments at the given places of the text."""
     # Equal fragments are sorted once.
     own = gathered(texts, at, length)
     ends = np.concatenate([[0], np.cumsum(length)])
@@ -231,7 +252,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Rows of doc_id, start and end (bytes) of text that smaller documents hold; ranges may overlap."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    parts = max(1, -(-(size or 0) // PART_BYTES))
+    parts = part_count(size or 0)
     shared = docs.sparkSession.sparkContext.broadcast(common_strings(docs, rows))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,9 +291,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 for _, blob in blobs:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in _unpacked(press, blob.as_buffer(), 3)[1:]], names=["doc_id", "start", "end"])
                 continue
-            texts, *numbers = (np.concatenate(x) for x in zip(*(_unpacked(press, blob.as_buffer(), 4) for _, blob in blobs), strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *numbers)], names=["doc_id", "start", "end"])
-            pa.default_memory_pool().release_unused()
+            texts, length, start, doc, place = (np.concatenate(x) for x in zip(*(_unpacked(press, blob.as_buffer(), 4) for _, blob in blobs), strict=True))
+            at = np.cumsum(length) - length
+            for own in shared_fragments(texts, length, place, doc):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in repeats(texts, *(x[own] for x in (at, length, start, doc)))], names=["doc_id", "start", "end"])
+                pa.default_memory_pool().release_unused()
 
     routed = docs.mapInArrow(route, "part long, blob binary")
     return routed.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc_id long, start long, end long")

@@ -141,6 +141,32 @@ def test_a_shared_passage_travels_once_per_slice():
     assert (doc[inside & ~held] == doc.min()).mean() > 0.5 and not held[doc == doc.min()].any()
 
 
+def test_each_slice_sends_text_to_few_parts():
+    assert suffix_dedup.part_count(0) == 1
+    assert suffix_dedup.part_count(10 << 20) == 10
+    # 10 GB, of which each part would get less than 2 KB from a slice if it stood for 1 MB.
+    assert suffix_dedup.part_count(10 << 30) <= 1280
+
+
+def test_fragments_sorted_in_turns_give_the_same_ranges(monkeypatch):
+    draw = random.Random(9)
+    shared = ["".join(draw.choices("abcdefgh ", k=120)) for _ in range(30)]
+    texts = ["".join(draw.choices("ijklmnop ", k=80)) + "".join(draw.sample(shared, 3)) for _ in range(60)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.arange(61) * 440
+    at, length, _, place = suffix_dedup.fragments(data, offsets, None)
+    doc = np.searchsorted(offsets, at, side="right") - 1
+    text, start = suffix_dedup.gathered(data, at, length), at - offsets[doc]
+    found, turns = [], []
+    for size in (1 << 30, 2000):
+        monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", size)
+        sets = list(suffix_dedup.shared_fragments(text, length, place, doc))
+        own = [suffix_dedup.repeats(text, *(x[i] for x in (np.cumsum(length) - length, length, start, doc))) for i in sets]
+        found.append(sorted(r for ranges in own for r in zip(*(x.tolist() for x in ranges), strict=True)))
+        turns.append(len(sets))
+    assert found[0] == found[1] and len(found[0]) > 60
+    assert turns[0] == 1 and turns[1] > 5
+
+
 def test_packing_round_trip(spark):
     texts = odd_texts(60)
     rows = pack_documents(frame(spark, texts), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=64).collect()
