@@ -48,7 +48,7 @@ PART_BYTES = 1 << 20
 LARGE_PART_BYTES = 8 << 20
 MANY_PARTS = 512
 #: Bytes of fragments that are sorted at once, but for those of one minimiser.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 #: Documents sampled to find strings that many documents share, and the share from which a string counts as one.
 SAMPLE_DOCUMENTS = 4000
@@ -301,42 +301,48 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return routed.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc_id long, start long, end long")
 
 
+def kept_bytes(texts: pa.Array, ranges: pa.Array) -> Iterator[tuple[np.ndarray, int, int]]:
+    """For each text the bytes outside its packed ranges, how many are gone and in how many runs."""
+    data, offsets = text_bytes(as_text(texts))
+    for k, own in enumerate(ranges):
+        text, spans = data[offsets[k] : offsets[k + 1]], 0
+        if own.is_valid:
+            found = np.sort(own.values.to_numpy())
+            start, end = found >> 32, np.maximum.accumulate((found >> 32) + (found & 0xFFFFFFFF))
+            first = np.concatenate([[True], start[1:] > end[:-1]])
+            start, end = start[first], end[np.append(np.flatnonzero(first)[1:], len(end)) - 1]
+            gone = np.zeros(len(text) + 1, np.int8)
+            gone[start], gone[end] = 1, -1
+            text, spans = text[np.cumsum(gone[:-1]) == 0], len(start)
+        yield text, int(offsets[k + 1] - offsets[k]) - len(text), spans
+
+
+def with_ranges(docs: DataFrame) -> DataFrame:
+    """Add _ranges, the packed ranges of `repeated_ranges` (null for none), to each document."""
+    packed = F.shiftleft("start", 32) + F.col("end") - F.col("start")
+    ranges = written(repeated_ranges(docs).select("doc_id", packed.alias("range")), "repeats")
+    return docs.join(ranges.groupBy("doc_id").agg(F.collect_list("range").alias("_ranges")), "doc_id", "left")
+
+
 def with_kept_bytes(docs: DataFrame) -> DataFrame:
     """Add kept (the UTF-8 bytes that stay, as binary), n_removed and n_spans (runs of removed bytes) to each document."""
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(as_text(texts))
-        kept, removed, spans = [], [], []
-        for k, own in enumerate(ranges):
-            text = data[offsets[k] : offsets[k + 1]]
-            if own.is_valid:
-                found = np.sort(own.values.to_numpy())
-                start, end = found >> 32, np.maximum.accumulate((found >> 32) + (found & 0xFFFFFFFF))
-                first = np.concatenate([[True], start[1:] > end[:-1]])
-                start, end = start[first], end[np.append(np.flatnonzero(first)[1:], len(end)) - 1]
-                gone = np.zeros(len(text) + 1, np.int8)
-                gone[start], gone[end] = 1, -1
-                text = text[np.cumsum(gone[:-1]) == 0]
-            kept.append(text.tobytes())
-            removed.append(int(offsets[k + 1] - offsets[k]) - len(text))
-            spans.append(len(start) if own.is_valid else 0)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
+        rows = [{"kept": text.tobytes(), "n_removed": removed, "n_spans": spans} for text, removed, spans in kept_bytes(texts, ranges)]
+        return pa.array(rows, pa.struct({"kept": pa.binary(), "n_removed": pa.int64(), "n_spans": pa.int64()}))
 
-    packed = F.shiftleft("start", 32) + F.col("end") - F.col("start")
-    ranges = written(repeated_ranges(docs).select("doc_id", packed.alias("range")), "repeats")
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list("range").alias("_ranges"))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
-    return docs.select(*rest).join(ranges, "doc_id", "left").select(*rest, cut("text", "_ranges").alias("_cut")).select(*rest, "_cut.*")
+    return with_ranges(docs.select(*rest)).select(*rest, cut("text", "_ranges").alias("_cut")).select(*rest, "_cut.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut from `text`; a character that is cut in part goes as a whole."""
 
+    # One function for cutting and decoding: with two, each task would hold two Python workers, which stay for later stages.
     @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([bytes(x.as_buffer()).decode("utf-8", "ignore") for x in kept], pa.string())
+    def shortened(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return pa.array([text.tobytes().decode("utf-8", "ignore") if removed else None for text, removed, _ in kept_bytes(texts, ranges)], pa.string())
 
-    cut = with_kept_bytes(docs)
-    text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(docs.columns)
+    text = F.coalesce(shortened("text", "_ranges"), "text").alias("text")
+    return with_ranges(docs).select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns])

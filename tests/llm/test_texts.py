@@ -129,6 +129,15 @@ def test_repeated_passages(spark, monkeypatch):
     assert with_kept_bytes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_cut_texts_take_one_python_worker(spark):
+    shared = "".join(random.Random(3).choices("abcdéfgh ", k=90))
+    docs = frame(spark, [None, "", shared, "before " + shared + " behind", shared, "no copy of anything"])
+    cut = without_repeats(docs)
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: None, 1: "", 2: shared, 3: "before  behind", 4: "", 5: "no copy of anything"}
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_a_shared_passage_travels_once_per_slice():
     draw = random.Random(8)
     shared = "".join(draw.choices("abcdefgh ", k=300))
