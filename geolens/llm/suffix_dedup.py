@@ -56,6 +56,8 @@ COMMON_SHARE = 0.01
 _SLOTS = 1 << 22
 #: Passages whose minimisers are found at once, so that the hashes stay in the processor's cache.
 _BLOCK = 1 << 15
+#: Ranges of text that are joined at once.
+_RANGES = 1 << 13
 
 
 def part_count(size: int) -> int:
@@ -97,10 +99,9 @@ def keys_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return _mixed(word[:, 0], word[:, 1])
 
 
-def minimisers(data: np.ndarray, common: np.ndarray | None) -> np.ndarray:
-    """For each passage the least hash of its strings; the lowest six bits tell where that string stands, modulo 64."""
-    out = np.empty(len(data) - LENGTH + 1, np.uint64)
-    for i in range(0, len(out), _BLOCK):
+def minimisers(data: np.ndarray, common: np.ndarray | None) -> Iterator[np.ndarray]:
+    """For each passage the least hash of its strings, in blocks; the lowest six bits tell where that string stands, modulo 64."""
+    for i in range(0, len(data) - LENGTH + 1, _BLOCK):
         least, wide = ordered_grams(data[i : i + _BLOCK + LENGTH - 1], common), 1
         least &= ~np.uint64(63)  # no window is wider than 64 places
         least |= np.arange(len(least), dtype=np.uint64) & np.uint64(63)
@@ -108,29 +109,34 @@ def minimisers(data: np.ndarray, common: np.ndarray | None) -> np.ndarray:
             step = min(wide, LENGTH - GRAM + 1 - wide)
             least = np.minimum(least[:-step], least[step:])
             wide += step
-        out[i : i + _BLOCK] = least
-    return out
+        yield least
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Start, length, minimiser and its place for each run of neighbouring passages with the same minimiser in one text."""
     if len(data) < LENGTH:
         return (*[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    least = minimisers(data, common)
-    place = (least & np.uint64(63)).astype(np.int8)
-    least >>= np.uint64(6)
-    change = np.zeros(len(least) + 1, np.int32)  # counts windows that leave their text
+    passages = len(data) - LENGTH + 1
+    change = np.zeros(passages + 1, np.int8)  # 1 from where windows leave their text; what texts without bytes add goes off again
     ends = offsets[1:-1]
-    np.add.at(change, np.clip(np.maximum(ends - LENGTH + 1, offsets[:-2]), 0, len(least)), 1)
-    np.add.at(change, np.clip(ends, 0, len(least)), -1)
-    inside = np.cumsum(change[:-1]) == 0
-    first = np.concatenate([[True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
-    first[offsets[:-1][offsets[:-1] < len(first)]] = True
-    start = np.flatnonzero(first)
-    length = np.diff(np.append(start, len(least))) + LENGTH - 1
+    np.add.at(change, np.clip(np.maximum(ends - LENGTH + 1, offsets[:-2]), 0, passages), 1)
+    np.add.at(change, np.clip(ends, 0, passages), -1)
+    inside = np.cumsum(change[:-1], dtype=np.int8) == 0
+    first = np.concatenate([[True], inside[1:] != inside[:-1]])
+    first[offsets[:-1][offsets[:-1] < passages]] = True
+    # Only the minimisers of runs are kept: those of all passages take eight times as much as the text.
+    found, at, last = [], 0, np.uint64(0)
+    for least in minimisers(data, common):
+        key = least >> np.uint64(6)
+        start = np.flatnonzero(first[at : at + len(key)] | (key != np.concatenate([[last], key[:-1]])))
+        found.append((at + start, key[start], (least[start] & np.uint64(63)).astype(np.int64)))
+        at, last = at + len(key), key[-1]
+    start, key, place = (np.concatenate(x) for x in zip(*found, strict=True))
+    length = np.diff(np.append(start, passages)) + LENGTH - 1
     keep = inside[start]
-    start, length = start[keep], length[keep]
-    return start, length, least[start], (place[start] - start) & 63
+    start, length, key, place = start[keep], length[keep], key[keep], place[keep]
+    # A place counts from the beginning of its block, which is a multiple of 64.
+    return start, length, key, (place - start) & 63
 
 
 def _packed(press: zstandard.ZstdCompressor, texts: np.ndarray, *numbers: np.ndarray) -> bytes:
@@ -150,8 +156,14 @@ def _unpacked(press: zstandard.ZstdDecompressor, blob: bytes, numbers: int) -> t
 
 def gathered(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The given ranges of the data, one after another."""
-    ranges = pa.LargeListViewArray.from_arrays(pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(data))
-    return ranges.flatten().to_numpy()
+    # Arrow needs several times the memory of short ranges while it joins them, so it gets a few at a time.
+    ends, data = np.concatenate([[0], np.cumsum(length)]), pa.array(data)
+    out = np.empty(ends[-1], np.uint8)
+    for i in range(0, len(start), _RANGES):
+        some = slice(i, i + _RANGES)
+        ranges = pa.LargeListViewArray.from_arrays(pa.array(start[some], pa.int64()), pa.array(length[some], pa.int64()), data)
+        out[ends[i] : ends[min(i + _RANGES, len(start))]] = ranges.flatten().to_numpy()
+    return out
 
 
 def held_whole(data: np.ndarray, start: np.ndarray, length: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
